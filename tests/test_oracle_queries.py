@@ -5,7 +5,8 @@ repeated keys."""
 import pytest
 
 from tests.helpers import assert_matches_sql, data_root
-from tickerlens.operators import correlation, fact, reports, staged, warehouse
+from tickerlens.operators import batches, correlation, corpus, fact, ingest, reports, staged, \
+    warehouse
 
 CASES = {
     "daily_trend": (reports.daily_trend_job, reports.DAILY_TREND_SQL),
@@ -40,10 +41,21 @@ CASES = {
                                correlation.CAP_BUCKET_CORRELATION_SQL),
     "sentiment_regression": (correlation.sentiment_regression_job,
                              correlation.SENTIMENT_REGRESSION_SQL),
+    "late_news_payloads": (ingest.late_news_payloads_job, ingest.LATE_NEWS_PAYLOADS_SQL),
+    "run_weeks": (batches.run_weeks_job, batches.RUN_WEEKS_SQL),
+    "batch_requests": (batches.batch_requests_job, batches.BATCH_REQUESTS_SQL),
+    "unknown_run_symbols": (batches.unknown_run_symbols_job, batches.UNKNOWN_RUN_SYMBOLS_SQL),
+    "match_tickers": (corpus.match_tickers_job, corpus.MATCH_TICKERS_SQL),
+    "filter_topic": (corpus.filter_topic_job, corpus.FILTER_TOPIC_SQL),
+    "corpus_publish_day": (corpus.corpus_publish_day_job, corpus.CORPUS_PUBLISH_DAY_SQL),
+    "source_breakdown": (corpus.source_breakdown_job, corpus.SOURCE_BREAKDOWN_SQL),
+    "topic_sentiment": (corpus.topic_sentiment_job, corpus.TOPIC_SENTIMENT_SQL),
+    "sentiment_label_check": (corpus.sentiment_label_check_job,
+                              corpus.SENTIMENT_LABEL_CHECK_SQL),
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
