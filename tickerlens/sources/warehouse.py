@@ -27,16 +27,38 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
             .select(*schemas.FACT_COLUMNS))
 
 
+def _by_day(fact: DataFrame) -> DataFrame:
+    """Rows grouped for a Day-partitioned write. The rebalance hint lets
+    adaptive execution write about one file per day, splitting a day that
+    holds a large share of the rows and merging small ones, instead of one
+    file per task and day."""
+    return fact.select(*schemas.FACT_COLUMNS).hint("rebalance", "Day")
+
+
 def append_fact(fact: DataFrame, path: str) -> None:
     """Append fact rows. A write failure raises and fails the job."""
-    (fact.select(*schemas.FACT_COLUMNS).write.mode("append")
-     .partitionBy("Day").parquet(path))
+    _by_day(fact).write.mode("append").partitionBy("Day").parquet(path)
 
 
 def _day_partition(path: str, day: dt.date) -> str:
     return f"{path.rstrip('/')}/Day={day.isoformat()}"
 
 
+def days_present(spark: SparkSession, path: str, lo: dt.date, hi: dt.date) -> set[dt.date]:
+    """Days in ``[lo, hi)`` that have rows in the table. Only those days'
+    partition folders are listed, through one glob, not the whole table."""
+    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
+    if not days:
+        return set()
+    pattern = "{" + ",".join(f"Day={d.isoformat()}" for d in days) + "}"
+    try:
+        found = (spark.read.schema(schemas.FACT).option("basePath", path)
+                 .parquet(f"{path.rstrip('/')}/{pattern}").select("Day").distinct())
+        return {r.Day for r in found.collect()}
+    except AnalysisException:
+        return set()
+
+
 def replace_period(spark: SparkSession, fact: DataFrame, path: str, from_date: str,
                    to_date: str) -> None:
     """Make the period's rows of the warehouse exactly ``fact``'s rows inside
@@ -52,13 +74,9 @@ def replace_period(spark: SparkSession, fact: DataFrame, path: str, from_date: s
     rows = fact.select(*schemas.FACT_COLUMNS).where(in_period).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        try:
-            existing = read_fact(spark, path).where(in_period).select("Day").distinct()
-            old_days = {r.Day for r in existing.collect()}
-        except AnalysisException:
-            old_days = set()
+        old_days = days_present(spark, path, lo, hi)
         new_days = {r.Day for r in rows.select("Day").distinct().collect()}
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("Day").parquet(path))
     finally:
         rows.unpersist()
