@@ -302,3 +302,40 @@ def test_sentiment_quantiles_rank_within_one_percent(spark, scale):
             assert ranks, (key, v)
             exact = p * n
             assert min(abs(r - exact) for r in ranks) <= 0.01 * n + 1, (key, p, v)
+
+
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
+def test_stale_prices(spark, scale):
+    from tickerlens.operators import audit
+
+    root = data_root(scale)
+    known = {t["symbol"] for t in _table(root, "tickers")}
+    newest = {}
+    for run in _table(root, "flow_runs"):
+        for sym in set(run["symbols"]):
+            if sym in known:
+                key = (run["started_at"], run["run_id"])
+                if sym not in newest or key > newest[sym]:
+                    newest[sym] = key
+    best = {}
+    for p in _table(root, "price_payloads"):
+        body = p["body"]
+        try:
+            obj = json.loads(body) if body else None
+        except ValueError:
+            obj = None
+        series = obj.get("Time Series (Daily)") if isinstance(obj, dict) else None
+        if not isinstance(series, dict):
+            continue
+        days = [d for d in (_iso(k) for k in series) if d]
+        cand = (p["requested_at"], p["payload_id"], max(days) if days else None)
+        if p["symbol"] not in best or cand[:2] > best[p["symbol"]][:2]:
+            best[p["symbol"]] = cand
+    expected = []
+    for sym, (started, run_id) in newest.items():
+        b = best.get(sym)
+        if b is None or b[0] < started:
+            expected.append((sym, run_id, started, b[0] if b else None, b[2] if b else None))
+    got = audit.stale_prices_job(spark, root)
+    assert_rows_equal(got.columns, spark_rows(got),
+                      ["symbol", "run_id", "run_started_at", "last_fetch", "last_day"], expected)

@@ -5,8 +5,8 @@ repeated keys."""
 import pytest
 
 from tests.helpers import assert_matches_sql, data_root
-from tickerlens.operators import batches, correlation, corpus, fact, ingest, reports, staged, \
-    warehouse
+from tickerlens.operators import audit, batches, correlation, corpus, fact, ingest, reports, \
+    staged, warehouse
 
 CASES = {
     "daily_trend": (reports.daily_trend_job, reports.DAILY_TREND_SQL),
@@ -52,6 +52,8 @@ CASES = {
     "topic_sentiment": (corpus.topic_sentiment_job, corpus.TOPIC_SENTIMENT_SQL),
     "sentiment_label_check": (corpus.sentiment_label_check_job,
                               corpus.SENTIMENT_LABEL_CHECK_SQL),
+    "run_load_audit": (audit.run_load_audit_job, audit.RUN_LOAD_AUDIT_SQL),
+    "sentiment_move_size": (audit.sentiment_move_size_job, audit.SENTIMENT_MOVE_SIZE_SQL),
 }
 
 

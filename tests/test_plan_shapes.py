@@ -8,10 +8,10 @@ import re
 import pytest
 
 from tests.helpers import data_root
-from tickerlens.operators import batches, correlation, corpus, fact, ingest, reports, staged, \
-    warehouse
+from tickerlens.operators import audit, batches, correlation, corpus, fact, ingest, reports, \
+    staged, warehouse
 
-MODULES = [batches, correlation, corpus, fact, ingest, reports, staged, warehouse]
+MODULES = [audit, batches, correlation, corpus, fact, ingest, reports, staged, warehouse]
 JOBS = sorted(
     (f"{m.__name__.rsplit('.', 1)[1]}.{name}", fn)
     for m in MODULES for name, fn in inspect.getmembers(m, inspect.isfunction)

@@ -228,10 +228,10 @@ GROUP BY bucket
 """
 
 
-def sentiment_regression(fact: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per stock, least-squares fit of the next valid day's return on the
-    day's average sentiment (names pooled). NULL with fewer than three pairs
-    or no variation in sentiment.
+def next_day_pairs(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per stock and news day (names pooled): the day's average sentiment x
+    and the return y of the next valid trading day after it, where both are
+    known.
 
     The next return is found without a range join: sentiment rows and return
     rows of one stock are interleaved in one window ordered newest first, and
@@ -247,10 +247,17 @@ def sentiment_regression(fact: DataFrame, prices: DataFrame) -> DataFrame:
     w = (Window.partitionBy("Stock").orderBy(F.desc("Day"), F.desc("kind"))
          .rowsBetween(Window.unboundedPreceding, -1))
     next_ret = F.last(F.when(F.col("kind") == 0, F.struct("ret")), ignorenulls=True).over(w)
-    pairs = (x_rows.unionByName(r_rows)
-             .withColumn("nxt", next_ret)
-             .where((F.col("kind") == 1) & F.col("nxt.ret").isNotNull())
-             .select("Stock", "x", F.col("nxt.ret").alias("y")))
+    return (x_rows.unionByName(r_rows)
+            .withColumn("nxt", next_ret)
+            .where((F.col("kind") == 1) & F.col("nxt.ret").isNotNull())
+            .select("Stock", "Day", "x", F.col("nxt.ret").alias("y")))
+
+
+def sentiment_regression(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per stock, least-squares fit of the next valid day's return on the
+    day's average sentiment (names pooled). NULL with fewer than three pairs
+    or no variation in sentiment."""
+    pairs = next_day_pairs(fact, prices)
     fit = pairs.groupBy("Stock").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         ols_slope("x", "y").alias("slope"),
