@@ -186,18 +186,25 @@ def flatten_articles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def news_rejects(payloads: DataFrame) -> DataFrame:
     """Unusable news responses (item_pos NULL) and unusable feed items
-    (reason 'bad_item'), so every item lands in the articles or here."""
+    (reason 'bad_item'), so every item lands in the articles or here.
+
+    One pass per response: its rejects are built as an array (the
+    response's own reason, or the positions of its bad items) and exploded.
+    """
     decoded = with_news_feed(payloads)
     reason = payload_reason(body_missing("body"), F.col("parses"),
                             F.col("feed").isNotNull(), "missing_feed")
-    whole = decoded.select("payload_id", "symbol", "week_start",
-                           F.lit(None).cast("int").alias("item_pos"),
-                           reason.alias("reason")).where(F.col("reason").isNotNull())
-    items = feed_items(decoded.where(F.col("feed").isNotNull()),
-                       "payload_id", "symbol", "week_start")
-    bad_items = items.where(F.col("Day").isNull()).select(
-        "payload_id", "symbol", "week_start", "item_pos", F.lit("bad_item").alias("reason"))
-    return whole.unionByName(bad_items)
+    bad_items = F.filter(
+        F.transform("feed", lambda item, pos: F.struct(
+            pos.cast("int").alias("item_pos"), F.lit("bad_item").alias("reason"),
+            compact_day(item["time_published"]).isNull().alias("bad"))),
+        lambda r: r["bad"])
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("item_pos"), reason.alias("reason"),
+                             F.lit(True).alias("bad")))
+    rejects = F.when(reason.isNotNull(), whole).otherwise(bad_items)
+    return decoded.select("payload_id", "symbol", "week_start",
+                          F.explode(rejects).alias("r")).select(
+        "payload_id", "symbol", "week_start", "r.item_pos", "r.reason")
 
 
 def news_rejects_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,24 +1,27 @@
 """Decoding raw market-data responses.
 
-A response body is *usable* when it is a non-empty JSON object. Validity is
-decided with ``json_object_keys``, which is NULL for NULL, empty, truncated
-and non-object bodies; the contents are read with ``from_json`` and an
-explicit schema holding only the fields the jobs use, so the parser never
-materialises the other fields and never infers a column per day key.
+A response body is *usable* when it is a non-empty JSON object. Bodies are
+read with ``from_json`` and an explicit schema holding only the fields the
+jobs use, so the parser never materialises the other fields and never infers
+a column per day key; each body is parsed once, and only the few the typed
+parser rejects are checked again with ``json_object_keys``, which is NULL for
+truncated and non-object text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickerlens import schemas
 
 
-def body_parses(body: Column | str = "body") -> Column:
-    """True when the body is a JSON object (never NULL)."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False))
+CORRUPT = "_corrupt_record"
+
+
+def _with_corrupt(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField(CORRUPT, StringType())])
 
 
 def body_missing(body: Column | str = "body") -> Column:
@@ -27,22 +30,38 @@ def body_missing(body: Column | str = "body") -> Column:
     return b.isNull() | (F.length(b) == 0)
 
 
+def _decoded(payloads: DataFrame, schema: StructType, field: str, out: str) -> DataFrame:
+    """Parse each body once with ``schema`` plus a corrupt-record column.
+
+    A body the typed parser accepts is usable when it is an object. Only a
+    body it flags (truncated, or valid JSON whose fields have unexpected
+    types) is tokenised again, to tell malformed text from a valid object.
+    """
+    parsed = F.from_json(F.col("body"), _with_corrupt(schema))
+    # A one-element generator pins the parse to a single evaluation per body:
+    # the optimizer neither copies the parsed column into later expressions
+    # nor pushes filters on it below the generator, which would parse again.
+    pinned = payloads.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    flagged = F.col("_parsed")[CORRUPT].isNotNull()
+    parses = (F.when(body_missing("body"), F.lit(False))
+              .when(~flagged, F.ltrim(F.col("body")).startswith("{"))
+              .otherwise(F.json_object_keys(F.col("body")).isNotNull()))
+    return (pinned
+            .withColumn("parses", F.coalesce(parses, F.lit(False)))
+            .withColumn(out, F.when(F.col("parses"), F.col("_parsed")[field]))
+            .drop("_parsed"))
+
+
 def with_price_series(payloads: DataFrame) -> DataFrame:
     """Adds ``parses`` and ``series`` (map of day key to a struct holding the
     adjusted close text; NULL without a usable series) to price responses."""
-    parses = body_parses("body")
-    series = F.from_json(F.col("body"), schemas.PRICE_PAYLOAD)[schemas.SERIES_KEY]
-    return (payloads.withColumn("parses", parses)
-            .withColumn("series", F.when(F.col("parses"), series)))
+    return _decoded(payloads, schemas.PRICE_PAYLOAD, schemas.SERIES_KEY, "series")
 
 
 def with_news_feed(payloads: DataFrame) -> DataFrame:
     """Adds ``parses`` and ``feed`` (array of item structs; NULL when the body
     holds no list under 'feed') to news responses."""
-    parses = body_parses("body")
-    feed = F.from_json(F.col("body"), schemas.NEWS_PAYLOAD)["feed"]
-    return (payloads.withColumn("parses", parses)
-            .withColumn("feed", F.when(F.col("parses"), feed)))
+    return _decoded(payloads, schemas.NEWS_PAYLOAD, "feed", "feed")
 
 
 def payload_reason(missing: Column, parses: Column, has_content: Column,
