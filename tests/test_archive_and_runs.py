@@ -339,3 +339,14 @@ def test_stale_prices(spark, scale):
     got = audit.stale_prices_job(spark, root)
     assert_rows_equal(got.columns, spark_rows(got),
                       ["symbol", "run_id", "run_started_at", "last_fetch", "last_day"], expected)
+
+
+def test_article_clusters_long_chain_settles_quickly(spark):
+    # Made-up chain: article i shares a url with one neighbour and a title
+    # with the other, so the component's diameter is the number of articles.
+    n = 512
+    rows = [(i, f"u{i // 2}", f"t{(i + 1) // 2}") for i in range(n)]
+    df = spark.createDataFrame(rows, "article_id bigint, url string, title string")
+    got = corpus.article_clusters(df, max_rounds=14)
+    assert {tuple(r) for r in got.select("cluster_id", "cluster_size").distinct().collect()} == \
+        {(0, n)}
