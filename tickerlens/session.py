@@ -37,8 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
     executors share one machine, a fresh folder is created and registered when
     the setting is missing.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs that write tables need a "
+                           "shared folder") from exc
+    configured = configured or sc.getCheckpointDir()
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
