@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import (
-    MICROS_PER_DAY,
     MICROS_PER_HOUR,
     compact_day,
     month_start,
