@@ -14,8 +14,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "tickerlens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and skew-join
-    handling on. Cluster sizing is left to ``spark-submit`` unless given."""
+    """Create (or reuse) a session with adaptive execution, skew-join
+    handling, 256 MB target partitions and the RocksDB state store for
+    streams. Cluster sizing is left to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -23,7 +24,12 @@ def build_session(app_name: str = "tickerlens", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+               .config("spark.sql.files.maxPartitionBytes", "256m")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
