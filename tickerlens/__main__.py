@@ -8,7 +8,7 @@
 The job is named as ``<module>.<function>`` under ``tickerlens`` (the
 ``operators.`` or ``plans.`` prefix may be left out for operators); it is
 called with the session and the input folder, and its rows are written to the
-output folder, replacing an earlier result there.
+output folder, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session(app_name=f"tickerlens {args.job}", master=args.master)
-    job(spark, args.input).write.mode("overwrite").parquet(args.output)
+    job(spark, args.input).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":
