@@ -350,3 +350,66 @@ def test_article_clusters_long_chain_settles_quickly(spark):
     got = corpus.article_clusters(df, max_rounds=14)
     assert {tuple(r) for r in got.select("cluster_id", "cluster_size").distinct().collect()} == \
         {(0, n)}
+
+
+def _lead_lag(rows):
+    cluster = {aid: cid for aid, cid, _ in _clusters(rows)}
+    first = {}
+    for r in rows:
+        pub = _publish(r["time_published"])
+        if r["source_domain"] is None or pub is None:
+            continue
+        key = (cluster[r["article_id"]], r["source_domain"])
+        first[key] = min(first.get(key, pub), pub)
+    stories = defaultdict(dict)
+    for (cid, domain), t in first.items():
+        stories[cid][domain] = t
+    leads = defaultdict(list)
+    for domains in stories.values():
+        for domain, t in domains.items():
+            others = [v for d, v in domains.items() if d != domain]
+            if others:
+                leads[domain].append((min(others) - t).total_seconds() / 3600)
+    return [(d, len(v), sum(1 for x in v if x > 0), sum(v) / len(v), min(v), max(v))
+            for d, v in leads.items()]
+
+
+LEAD_LAG_COLUMNS = ["source_domain", "n_stories", "n_broke", "avg_lead_hours",
+                    "min_lead_hours", "max_lead_hours"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_source_lead_lag(spark, scale):
+    root = data_root(scale)
+    got = corpus.source_lead_lag_job(spark, root)
+    assert_rows_equal(got.columns, spark_rows(got), LEAD_LAG_COLUMNS,
+                      _lead_lag(_table(root, "news_corpus")))
+
+
+def test_source_lead_lag_made_up_stories(spark):
+    # Made-up archive rows. Story A (url a): x at 09:00, y at 10:30, x again
+    # at 08:00, z with a junk time. Story B (title "Tie"): x and y at the same
+    # minute. Story C: one domain only. Story D: its second article has no
+    # domain.
+    rows = [
+        (1, "20240102T0900", "a", "First", "x"),
+        (2, "20240102T103000", "a", "Other", "y"),
+        (3, "20240102T0800", "a2", "first", "x"),
+        (4, "junk", "a", None, "z"),
+        (5, "20240103T1200", "b1", "Tie", "x"),
+        (6, "20240103T120000", "b2", " tie ", "y"),
+        (7, "20240104T0000", "c", None, "x"),
+        (8, "20240104T0100", "c", None, "x"),
+        (9, "20240105T0000", "d", None, "y"),
+        (10, "20240104T0000", "d", None, None),
+    ]
+    df = spark.createDataFrame(
+        rows, "article_id bigint, time_published string, url string, title string, "
+              "source_domain string")
+    got = corpus.source_lead_lag(df, corpus.article_clusters(df))
+    assert_rows_equal(got.columns, spark_rows(got), LEAD_LAG_COLUMNS,
+                      [("x", 2, 1, 1.25, 0.0, 2.5), ("y", 2, 0, -1.25, -2.5, 0.0)])
+    dicts = [dict(zip(["article_id", "time_published", "url", "title", "source_domain"], r))
+             for r in rows]
+    assert_rows_equal(LEAD_LAG_COLUMNS, _lead_lag(dicts), LEAD_LAG_COLUMNS,
+                      [("x", 2, 1, 1.25, 0.0, 2.5), ("y", 2, 0, -1.25, -2.5, 0.0)])

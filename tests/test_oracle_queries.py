@@ -20,6 +20,7 @@ CASES = {
     "stock_history": (reports.stock_history_job, reports.STOCK_HISTORY_SQL),
     "sector_sentiment": (reports.sector_sentiment_job, reports.SECTOR_SENTIMENT_SQL),
     "top_caps_per_sector": (reports.top_caps_per_sector_job, reports.TOP_CAPS_PER_SECTOR_SQL),
+    "weekly_sector_trend": (reports.weekly_sector_trend_job, reports.WEEKLY_SECTOR_TREND_SQL),
     "dedupe_fact": (warehouse.dedupe_fact_job, warehouse.DEDUPE_FACT_SQL),
     "fact_reload_conflicts": (warehouse.fact_reload_conflicts_job,
                               warehouse.FACT_RELOAD_CONFLICTS_SQL),

@@ -283,10 +283,10 @@ def _story_edges(corpus: DataFrame) -> DataFrame:
     return by_url.unionByName(by_title)
 
 
-def article_clusters(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
+def story_labels(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of archive entries linked by a shared url or a
     shared non-empty title (trimmed, lower-cased): each article with the
-    smallest id of its cluster and the cluster's size.
+    smallest id of its cluster as ``cluster_id``.
 
     Labels propagate through the article-key graph: every key takes the
     smallest label of its articles, every article the smallest label of its
@@ -320,11 +320,66 @@ def article_clusters(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
             break
     else:
         raise RuntimeError(f"story clusters did not settle in {max_rounds} rounds")
-    members = corpus.select("article_id").join(labels, "article_id", "left").select(
+    return corpus.select("article_id").join(labels, "article_id", "left").select(
         "article_id", F.coalesce("label", "article_id").alias("cluster_id"))
+
+
+def article_clusters(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Story clusters (see ``story_labels``) with each cluster's size."""
+    members = story_labels(corpus, max_rounds)
     sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return members.join(sizes, "cluster_id").select("article_id", "cluster_id", "cluster_size")
 
 
 def article_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return article_clusters(tables.news_corpus(spark, root))
+
+
+def source_lead_lag(corpus: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per outlet domain, over the stories (story clusters) it shares with at
+    least one other domain: how many there are, how many it broke (its first
+    article came strictly before every other domain's) and by how many hours
+    its first article preceded the story's first appearance on another domain
+    (average, least and most; negative when it followed). Articles without a
+    domain or a valid publish time take no part.
+
+    Each story reduces to one row per domain, then to its earliest domain and
+    the earliest time among the other domains, all with map-side combinable
+    aggregations, so a story covered by a huge number of articles never sits
+    in one task as articles. That per-story, per-domain table is read three
+    times, so it is checkpointed once to the shared folder instead of
+    rescanning the archive for each use.
+    """
+    shared_dir(corpus.sparkSession)
+    timed = corpus.select(
+        "article_id", "source_domain",
+        publish_instant("time_published").alias("published"),
+    ).where(F.col("source_domain").isNotNull() & F.col("published").isNotNull())
+    seen = (timed.join(clusters.select("article_id", "cluster_id"), "article_id")
+            .groupBy("cluster_id", "source_domain")
+            .agg(F.min("published").alias("first_seen"))).checkpoint()
+    leader = seen.groupBy("cluster_id").agg(
+        F.min(F.struct("first_seen", "source_domain")).alias("leader"))
+    runner_up = (seen.join(leader, "cluster_id")
+                 .where(F.col("source_domain") != F.col("leader.source_domain"))
+                 .groupBy("cluster_id")
+                 .agg(F.min("first_seen").alias("other_first_seen")))
+    stories = leader.join(runner_up, "cluster_id")
+    elsewhere = F.when(F.col("source_domain") == F.col("leader.source_domain"),
+                       F.col("other_first_seen")).otherwise(F.col("leader.first_seen"))
+    lead_hours = ((F.unix_micros(elsewhere) - F.unix_micros("first_seen"))
+                  / F.lit(MICROS_PER_HOUR))
+    rows = seen.join(stories, "cluster_id").select("source_domain",
+                                                   lead_hours.alias("lead_hours"))
+    return rows.groupBy("source_domain").agg(
+        F.count(F.lit(1)).alias("n_stories"),
+        F.count(F.when(F.col("lead_hours") > 0, True)).alias("n_broke"),
+        F.avg("lead_hours").alias("avg_lead_hours"),
+        F.min("lead_hours").alias("min_lead_hours"),
+        F.max("lead_hours").alias("max_lead_hours"),
+    )
+
+
+def source_lead_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    archive = tables.news_corpus(spark, root)
+    return source_lead_lag(archive, story_labels(archive))

@@ -251,6 +251,57 @@ GROUP BY 1, 2
 """
 
 
+def weekly_sector_trend(fact: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per sector and Monday-starting week: the sector's articles and their
+    article-weighted sentiment, beside the mean of its stocks' weekly closes
+    (each the mean of the stock's daily closes that week) and the number of
+    stocks priced. Stocks without a known sector fall in 'unknown'.
+
+    The fact rows shrink to one row per stock and day (map-side), then per
+    stock and week, before the sector lookup joins a table of at most one row
+    per stock and week.
+    """
+    daily = daily_partials(fact, ["Stock", "Day"]).withColumn("daily_close", close_measure())
+    weekly = daily.groupBy("Stock", week_monday("Day").alias("week")).agg(
+        F.avg("daily_close").alias("weekly_close"),
+        F.sum("sum_sentiment").alias("sum_sentiment"),
+        F.sum("n_articles").alias("n_articles"),
+    )
+    sectors = symbols.select(F.col("symbol").alias("Stock"), "sector")
+    joined = weekly.join(sectors, "Stock", "left").withColumn(
+        "sector", F.coalesce(F.col("sector"), F.lit("unknown")))
+    return joined.groupBy("sector", "week").agg(
+        F.sum("n_articles").cast("bigint").alias("n_articles"),
+        F.try_divide(F.sum("sum_sentiment"), F.sum("n_articles")).alias("avg_sentiment"),
+        F.avg("weekly_close").alias("mean_weekly_close"),
+        F.count(F.lit(1)).alias("n_stocks"),
+    )
+
+
+def weekly_sector_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_sector_trend(tables.fact_history(spark, root), tables.tickers(spark, root))
+
+
+WEEKLY_SECTOR_TREND_SQL = """
+WITH daily AS (
+  SELECT Stock, "Day", sum("Value") / count("Value") AS daily_close,
+         sum(Sentiment) AS s, sum(Record_Count) AS n
+  FROM fact_history GROUP BY Stock, "Day"
+), weekly AS (
+  SELECT Stock, CAST(date_trunc('week', "Day") AS DATE) AS week,
+         avg(daily_close) AS weekly_close, sum(s) AS s, sum(n) AS n
+  FROM daily GROUP BY 1, 2
+)
+SELECT coalesce(t.sector, 'unknown') AS sector, w.week,
+       CAST(sum(w.n) AS BIGINT) AS n_articles,
+       sum(w.s) / nullif(sum(w.n), 0) AS avg_sentiment,
+       avg(w.weekly_close) AS mean_weekly_close,
+       count(*) AS n_stocks
+FROM weekly w LEFT JOIN tickers t ON w.Stock = t.symbol
+GROUP BY 1, 2
+"""
+
+
 def top_caps_per_sector(symbols: DataFrame, k: int = 5) -> DataFrame:
     """The k largest symbols by market cap in each sector. The rank filter
     lets Spark cut every partition to k rows per sector before the shuffle."""
