@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.operators.staged import daily_returns
+from tickerlens.session import shared_dir
 from tickerlens.sources import tables
 
 FEATURES = ["avg_sentiment", "max_sentiment", "min_sentiment", "log_articles",
@@ -78,7 +79,11 @@ def next_day_direction_model(fact: DataFrame, prices: DataFrame, train_share: fl
     """Fit on days before the cut-off and return held-out predictions: per
     stock and day after it, the label, the predicted probability of a rise
     and the predicted direction."""
-    rows = direction_features(fact, prices).where(F.col("label").isNotNull())
+    # One row per stock and news day, read by the cut-off, the scaler, the
+    # regression and the scoring: checkpointed to the shared folder once
+    # rather than rebuilt from the fact table for each of them.
+    shared_dir(fact.sparkSession)
+    rows = direction_features(fact, prices).where(F.col("label").isNotNull()).checkpoint()
     cutoff = time_cutoff(rows, train_share)
     train = rows.where(F.col("Day") < F.lit(cutoff))
     test = rows.where(F.col("Day") >= F.lit(cutoff))
