@@ -14,6 +14,9 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                # A zone far from UTC: results must not depend on it.
                .config("spark.sql.session.timeZone", "America/Los_Angeles")
+               # Catalog tables made by tests land in a fresh folder.
+               .config("spark.sql.warehouse.dir",
+                       tempfile.mkdtemp(prefix="tickerlens-catalog-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):

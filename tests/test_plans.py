@@ -41,6 +41,26 @@ def test_load_staged_period_appends(spark, scratch, scale):
     assert_rows_equal(table.columns, spark_rows(table), cols, old + new + new)
 
 
+def test_append_fact_to_other_formats_and_catalog_tables(spark, scratch):
+    # Made-up warehouse rows: an article row and a placeholder on two days.
+    rows = [(dt.date(2024, 1, 8), "AAA", "Alpha", 10.0, "20240108T1200", "u1", "t, \"q\"", 0.5, 1),
+            (dt.date(2024, 1, 9), "AAA", "Alpha", 11.0, None, None, None, 0.0, 0)]
+    fact = spark.createDataFrame(rows, schemas.FACT)
+    orc = os.path.join(scratch, "orc")
+    for _ in range(2):
+        warehouse.append_fact(fact, orc, format="orc", compression="zstd")
+    got = spark.read.schema(schemas.FACT).orc(orc).select(*schemas.FACT_COLUMNS)
+    assert_rows_equal(got.columns, spark_rows(got), schemas.FACT_COLUMNS, rows + rows)
+    name = f"fact_{os.path.basename(scratch).replace('-', '_')}"
+    try:
+        for _ in range(2):
+            warehouse.append_fact(fact, name, as_table=True, path=os.path.join(scratch, "tbl"))
+        got = spark.table(name).select(*schemas.FACT_COLUMNS)
+        assert_rows_equal(got.columns, spark_rows(got), schemas.FACT_COLUMNS, rows + rows)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _reload_expected_sql():
     p = ("WITH p AS (SELECT \"Day\", Stock, Stock_Name, \"Value\" FROM price_rows "
          "WHERE \"Value\" > 0 AND NOT isnan(\"Value\") "

@@ -35,9 +35,18 @@ def _by_day(fact: DataFrame) -> DataFrame:
     return fact.select(*schemas.FACT_COLUMNS).hint("rebalance", "Day")
 
 
-def append_fact(fact: DataFrame, path: str) -> None:
-    """Append fact rows. A write failure raises and fails the job."""
-    _by_day(fact).write.mode("append").partitionBy("Day").parquet(path)
+def append_fact(fact: DataFrame, target: str, format: str = "parquet",
+                as_table: bool = False, **options: str) -> None:
+    """Append fact rows, partitioned by ``Day``, to the folder ``target`` or,
+    with ``as_table``, to the catalog table of that name, in any format Spark
+    writes, with the writer ``options`` given. A write failure raises and
+    fails the job."""
+    writer = (_by_day(fact).write.format(format).options(**options).mode("append")
+              .partitionBy("Day"))
+    if as_table:
+        writer.saveAsTable(target)
+    else:
+        writer.save(target)
 
 
 def _day_partition(path: str, day: dt.date) -> str:
