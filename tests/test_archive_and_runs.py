@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows_equal, data_root, spark_rows
 from tickerlens.operators import batches, corpus, correlation, staged
@@ -413,3 +414,56 @@ def test_source_lead_lag_made_up_stories(spark):
              for r in rows]
     assert_rows_equal(LEAD_LAG_COLUMNS, _lead_lag(dicts), LEAD_LAG_COLUMNS,
                       [("x", 2, 1, 1.25, 0.0, 2.5), ("y", 2, 0, -1.25, -2.5, 0.0)])
+
+
+def _score_bias(rows):
+    cluster = {aid: cid for aid, cid, _ in _clusters(rows)}
+    stories = defaultdict(lambda: defaultdict(list))
+    for r in rows:
+        score = r["overall_sentiment_score"]
+        if r["source_domain"] is None or score is None or math.isnan(score):
+            continue
+        stories[cluster[r["article_id"]]][r["source_domain"]].append(float(score))
+    acc = defaultdict(lambda: [0, 0, 0.0, 0.0])
+    for domains in stories.values():
+        for domain, scores in domains.items():
+            others = [x for d, v in domains.items() if d != domain for x in v]
+            if not others:
+                continue
+            other_mean = sum(others) / len(others)
+            a = acc[domain]
+            a[0] += len(scores)
+            a[1] += 1
+            a[2] += sum(scores)
+            a[3] += len(scores) * other_mean
+    return [(d, n, k, s / n, o / n, (s - o) / n) for d, (n, k, s, o) in acc.items()]
+
+
+SCORE_BIAS_COLUMNS = ["source_domain", "n_articles", "n_stories", "avg_score",
+                      "avg_other_score", "avg_bias"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_outlet_score_bias(spark, scale):
+    root = data_root(scale)
+    got = corpus.outlet_score_bias_job(spark, root)
+    expected = _score_bias(_table(root, "news_corpus"))
+    assert expected
+    assert_rows_equal(got.columns, spark_rows(got), SCORE_BIAS_COLUMNS, expected)
+
+
+def test_outlet_score_bias_made_up_stories(spark):
+    # Made-up archive rows. Story A (url a): x scores 0.5 and 0.3, y 0.1, and
+    # a y article without a score. Story B (url b): y only. Story C (url c):
+    # x 0.2 beside a NaN score on z and an article without a domain.
+    rows = [
+        (1, "a", "x", 0.5), (2, "a", "x", 0.3), (3, "a", "y", 0.1), (4, "a", "y", None),
+        (5, "b", "y", 0.9), (6, "c", "x", 0.2), (7, "c", "z", float("nan")),
+        (8, "c", None, -0.4),
+    ]
+    df = spark.createDataFrame(
+        rows, "article_id bigint, url string, source_domain string, "
+              "overall_sentiment_score float").withColumn("title", F.lit(None).cast("string"))
+    got = corpus.outlet_score_bias(df, corpus.article_clusters(df))
+    expected = [("x", 2, 1, 0.4, 0.1, 0.3), ("y", 1, 1, 0.1, 0.4, -0.3)]
+    assert_rows_equal(got.columns, spark_rows(got), SCORE_BIAS_COLUMNS, expected, tol=1e-6)

@@ -383,3 +383,46 @@ def source_lead_lag(corpus: DataFrame, clusters: DataFrame) -> DataFrame:
 def source_lead_lag_job(spark: SparkSession, root: str) -> DataFrame:
     archive = tables.news_corpus(spark, root)
     return source_lead_lag(archive, story_labels(archive))
+
+
+def outlet_score_bias(corpus: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per outlet domain, how its articles' scores differ from the same
+    stories' articles on other domains: over every scored article whose story
+    (story cluster) has scored articles on another domain, the articles and
+    stories compared, the articles' mean score, the mean of the other
+    domains' mean story scores they are compared with, and the mean
+    difference (``avg_bias``; above 0 when the domain scores the same news
+    more positively). Articles without a domain or a score (or with a NaN
+    score) take no part.
+
+    Each story reduces to one row of sums per domain and one row per story;
+    the other domains' mean is the story's sums minus the domain's own, so
+    no article is ever paired with another.
+    """
+    scored = corpus.select(
+        "article_id", "source_domain",
+        F.col("overall_sentiment_score").cast("double").alias("score"),
+    ).where(F.col("source_domain").isNotNull() & F.col("score").isNotNull()
+            & ~F.isnan("score"))
+    per_domain = (scored.join(clusters.select("article_id", "cluster_id"), "article_id")
+                  .groupBy("cluster_id", "source_domain")
+                  .agg(F.sum("score").alias("s"), F.count(F.lit(1)).alias("n")))
+    per_story = per_domain.groupBy("cluster_id").agg(
+        F.sum("s").alias("story_s"), F.sum("n").alias("story_n"))
+    compared = (per_domain.join(per_story, "cluster_id")
+                .where(F.col("story_n") > F.col("n"))
+                .withColumn("other_mean", (F.col("story_s") - F.col("s"))
+                            / (F.col("story_n") - F.col("n"))))
+    n = F.sum("n")
+    return compared.groupBy("source_domain").agg(
+        n.alias("n_articles"),
+        F.count(F.lit(1)).alias("n_stories"),
+        (F.sum("s") / n).alias("avg_score"),
+        (F.sum(F.col("n") * F.col("other_mean")) / n).alias("avg_other_score"),
+        ((F.sum("s") - F.sum(F.col("n") * F.col("other_mean"))) / n).alias("avg_bias"),
+    )
+
+
+def outlet_score_bias_job(spark: SparkSession, root: str) -> DataFrame:
+    archive = tables.news_corpus(spark, root)
+    return outlet_score_bias(archive, story_labels(archive))
