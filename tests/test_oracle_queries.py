@@ -55,6 +55,7 @@ CASES = {
                               corpus.SENTIMENT_LABEL_CHECK_SQL),
     "run_load_audit": (audit.run_load_audit_job, audit.RUN_LOAD_AUDIT_SQL),
     "sentiment_move_size": (audit.sentiment_move_size_job, audit.SENTIMENT_MOVE_SIZE_SQL),
+    "news_volume_move": (audit.news_volume_move_job, audit.NEWS_VOLUME_MOVE_SQL),
 }
 
 

@@ -3,6 +3,8 @@
 * ``run_load_audit``: what each run period actually left in the warehouse.
 * ``sentiment_move_size``: whether strongly scored days precede larger
   next-day moves than neutral ones.
+* ``news_volume_move``: whether busy news days precede larger moves,
+  whatever their tone.
 * ``stale_prices``: symbols whose price history predates the newest run that
   asked for them, so their closes are refetched before a load.
 """
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from tickerlens.functions.dates import iso_date
 from tickerlens.operators.batches import parsed_runs, run_symbols
 from tickerlens.operators.corpus import expected_label
-from tickerlens.operators.correlation import next_day_pairs
+from tickerlens.functions.stats import pearson
+from tickerlens.operators.correlation import next_day_pairs, pair_with_next_return
 from tickerlens.sources import tables
 from tickerlens.sources.payloads import with_price_series
 
@@ -134,6 +137,50 @@ FROM p GROUP BY 1, 2
 """
 
 
+def news_volume_move(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per stock, over its news days (at least one article, names pooled)
+    followed by a known next-day return: the days, their mean article count,
+    the mean absolute next-day return and the Pearson correlation of the
+    day's article count with that absolute return (NULL with fewer than two
+    days or when either series is constant)."""
+    daily = (fact.groupBy("Stock", "Day")
+             .agg(F.sum("Record_Count").alias("n_articles"))
+             .where(F.col("n_articles") > 0)
+             .select("Stock", "Day", F.col("n_articles").alias("x")))
+    pairs = pair_with_next_return(daily, prices).withColumn("move", F.abs("y"))
+    return pairs.groupBy("Stock").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("x").alias("mean_articles"),
+        F.avg("move").alias("mean_abs_next_return"),
+        pearson("x", "move").alias("r"))
+
+
+def news_volume_move_job(spark: SparkSession, root: str) -> DataFrame:
+    return news_volume_move(tables.fact_history(spark, root), tables.price_rows(spark, root))
+
+
+NEWS_VOLUME_MOVE_SQL = """
+WITH x AS (
+  SELECT Stock, "Day", CAST(sum(Record_Count) AS DOUBLE) AS x
+  FROM fact_history GROUP BY Stock, "Day" HAVING sum(Record_Count) > 0),
+v AS (
+  SELECT Stock, "Day", max_by("Value", (source_file, "Value")) AS "Value"
+  FROM price_rows WHERE "Value" > 0 AND NOT isnan("Value") GROUP BY Stock, "Day"),
+r AS (
+  SELECT Stock, "Day",
+         CAST("Value" AS DOUBLE) / CAST(lag("Value") OVER (PARTITION BY Stock ORDER BY "Day") AS DOUBLE) - 1 AS ret
+  FROM v),
+pairs AS (
+  SELECT x.Stock, x.x,
+         (SELECT r.ret FROM r WHERE r.Stock = x.Stock AND r."Day" > x."Day" ORDER BY r."Day" LIMIT 1) AS y
+  FROM x),
+p AS (SELECT Stock, x, abs(y) AS move FROM pairs WHERE y IS NOT NULL)
+SELECT Stock, count(*) AS n_days, avg(x) AS mean_articles, avg(move) AS mean_abs_next_return,
+       covar_samp(x, move) / nullif(stddev_samp(x) * stddev_samp(move), 0) AS r
+FROM p GROUP BY Stock
+"""
+
+
 def stale_prices(runs: DataFrame, symbols: DataFrame, price_payloads: DataFrame) -> DataFrame:
     """Known symbols whose latest response holding a daily series was
     requested before the newest run that asked for them started (or that

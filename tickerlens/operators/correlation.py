@@ -228,21 +228,20 @@ GROUP BY bucket
 """
 
 
-def next_day_pairs(fact: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per stock and news day (names pooled): the day's average sentiment x
-    and the return y of the next valid trading day after it, where both are
-    known.
+def pair_with_next_return(daily: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per stock and day of ``daily`` (columns Stock, Day, x): x and the return
+    y of the next valid trading day after it, where both are known.
 
-    The next return is found without a range join: sentiment rows and return
+    The next return is found without a range join: measure rows and return
     rows of one stock are interleaved in one window ordered newest first, and
-    each sentiment row takes the last return row seen before it.
+    each measure row takes the last return row seen before it.
     """
-    x_rows = pooled_daily_sentiment(fact).where(F.col("avg_sentiment").isNotNull()).select(
-        "Stock", "Day", F.lit(1).alias("kind"), F.col("avg_sentiment").alias("x"),
+    x_rows = daily.where(F.col("x").isNotNull()).select(
+        "Stock", "Day", F.lit(1).alias("kind"), F.col("x").cast("double").alias("x"),
         F.lit(None).cast("double").alias("ret"))
     r_rows = daily_returns(prices).select(
         "Stock", "Day", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("x"), "ret")
-    # Newest first; on one day the sentiment row precedes that day's return,
+    # Newest first; on one day the measure row precedes that day's return,
     # so only strictly later returns are visible to it.
     w = (Window.partitionBy("Stock").orderBy(F.desc("Day"), F.desc("kind"))
          .rowsBetween(Window.unboundedPreceding, -1))
@@ -253,6 +252,13 @@ def next_day_pairs(fact: DataFrame, prices: DataFrame) -> DataFrame:
             .select("Stock", "Day", "x", F.col("nxt.ret").alias("y")))
 
 
+def next_day_pairs(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per stock and news day (names pooled): the day's average sentiment x
+    and the return y of the next valid trading day after it."""
+    daily = pooled_daily_sentiment(fact).select("Stock", "Day", F.col("avg_sentiment").alias("x"))
+    return pair_with_next_return(daily, prices)
+
+
 def sentiment_regression(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """Per stock, least-squares fit of the next valid day's return on the
     day's average sentiment (names pooled). NULL with fewer than three pairs
