@@ -284,6 +284,28 @@ def test_ewma_long_series_crosses_blocks(spark):
         assert math.isclose(value, e, rel_tol=1e-9, abs_tol=1e-12)
 
 
+@pytest.mark.parametrize("alpha", [0.01, 0.3, 0.9, 0.99])
+def test_ewma_is_exact_for_any_smoothing(spark, alpha):
+    # A made-up series of 1,500 days for two stocks: long enough to span
+    # many blocks for every smoothing factor.
+    n = 1500
+    start = dt.date(2020, 1, 1)
+    series = {"S": [math.sin(i / 7.0) for i in range(n)],
+              "T": [math.cos(i / 3.0) + 0.5 for i in range(n)]}
+    df = spark.createDataFrame(
+        [(k, start + dt.timedelta(days=i), x) for k, xs in series.items() for i, x in enumerate(xs)],
+        "Stock string, Day date, v double")
+    got = {(r[0], r[1]): r[2] for r in spark_rows(
+        correlation.ewma(df, "v", alpha).select("Stock", "Day", "ewma"))}
+    assert len(got) == 2 * n
+    for k, xs in series.items():
+        e = None
+        for i, x in enumerate(xs):
+            e = x if e is None else alpha * x + (1 - alpha) * e
+            assert math.isclose(got[(k, start + dt.timedelta(days=i))], e,
+                                rel_tol=1e-9, abs_tol=1e-12), (k, i)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_sentiment_quantiles_rank_within_one_percent(spark, scale):
     root = data_root(scale)

@@ -8,6 +8,8 @@ calendar day, however many articles a stock has.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,9 +135,18 @@ FROM daily WHERE avg_sentiment IS NOT NULL
 WINDOW w AS (PARTITION BY Stock ORDER BY "Day", Stock_Name ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """
 
-# Rows per block of the exponential moving average; 0.7 to the power of this
-# stays far inside the range of a double.
-_EWMA_BLOCK = 256
+# Weight below which a block's contribution to the moving average is far
+# below double precision.
+_EWMA_TAIL = 1e-17
+
+
+def _ewma_block(d: float) -> int:
+    """Rows per block for decay ``d``: the fewest with ``d**rows <= 1e-17``.
+    Inside a block ``d**-j`` then stays below about 1e17 (no overflow), and
+    values two blocks back weigh at most 1e-34."""
+    if d <= _EWMA_TAIL:
+        return 1
+    return max(1, math.ceil(math.log(_EWMA_TAIL) / math.log(d)))
 
 
 def ewma(daily: DataFrame, value: str, alpha: float = 0.3, key: str = "Stock",
@@ -144,19 +155,23 @@ def ewma(daily: DataFrame, value: str, alpha: float = 0.3, key: str = "Stock",
     per key, with built-in window functions only.
 
     The recursion unrolls to ``en = sum c_i x_i d^(n-i)`` with ``d = 1-alpha``.
-    Rows are cut into blocks of 256; inside a block the sum is a running
-    window sum of ``c_i x_i d^-j_i`` (j = position in block) scaled by ``d^j``,
-    which never overflows. The value entering a block is the previous block's
-    last value, itself that block's local sum plus ``d^256`` times the one
-    before; older blocks weigh less than ``d^512`` (about 1e-79) and are
+    Rows are cut into blocks of B rows, B the fewest with ``d^B <= 1e-17``
+    (110 for alpha 0.3); inside a block the sum is a running window sum of
+    ``c_i x_i d^-j_i`` (j = position in block) scaled by ``d^j``, which stays
+    far from overflow. The value entering a block is the previous block's
+    last value, itself that block's local sum plus ``d^B`` times the one
+    before; older blocks weigh less than ``d^2B`` (at most 1e-34) and are
     below double precision.
     """
+    if not 0.0 < alpha <= 1.0:
+        raise ValueError(f"alpha must be in (0, 1], got {alpha}")
     d = 1.0 - alpha
+    block = _ewma_block(d)
     by_key = Window.partitionBy(key).orderBy(order)
     k = F.row_number().over(by_key)
     ranked = daily.withColumn("_k", k - 1).withColumn(
-        "_blk", F.floor(F.col("_k") / _EWMA_BLOCK)).withColumn(
-        "_j", F.col("_k") % _EWMA_BLOCK)
+        "_blk", F.floor(F.col("_k") / block)).withColumn(
+        "_j", F.col("_k") % block)
     coef = F.when(F.col("_k") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
     in_block = (Window.partitionBy(key, "_blk").orderBy("_k")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -169,7 +184,7 @@ def ewma(daily: DataFrame, value: str, alpha: float = 0.3, key: str = "Stock",
     carry = ends.select(
         key, "_blk",
         (F.coalesce(F.lag("_end", 1).over(by_block), F.lit(0.0))
-         + F.lit(d ** _EWMA_BLOCK)
+         + F.lit(d ** block)
          * F.coalesce(F.lag("_end", 2).over(by_block), F.lit(0.0))).alias("_carry"))
     return (with_local.join(carry, [key, "_blk"])
             .withColumn("ewma", F.col("_local")
