@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows_equal, data_root, spark_rows
+from tests.helpers import assert_rows_equal, data_root, duck_rows, spark_rows
 from tickerlens.operators import batches, corpus, correlation, staged
 
 SCALES = ["sf0.001", "odd"]
@@ -284,6 +284,49 @@ def test_ewma_long_series_crosses_blocks(spark):
         assert math.isclose(value, e, rel_tol=1e-9, abs_tol=1e-12)
 
 
+# Per stock and staged day with a valid price: the return from the previous
+# such day (NULL on the first), the newest staged file winning a repeated day.
+RETURNS_SQL = """
+WITH v AS (
+  SELECT Stock, "Day", max_by("Value", (source_file, "Value")) AS "Value"
+  FROM price_rows WHERE "Value" > 0 AND NOT isnan("Value") GROUP BY Stock, "Day")
+SELECT Stock, "Day",
+       CAST("Value" AS DOUBLE) / CAST(lag("Value") OVER (PARTITION BY Stock ORDER BY "Day") AS DOUBLE)
+         - 1 AS ret
+FROM v
+"""
+
+
+@pytest.mark.parametrize("scale", SCALES + ["sf0.01"])
+def test_sentiment_surprise(spark, scale):
+    root = data_root(scale)
+    sums = defaultdict(lambda: [0.0, 0])
+    for f in _table(root, "fact_history"):
+        s = sums[(f["Stock"], f["Day"])]
+        s[0] += f["Sentiment"]
+        s[1] += f["Record_Count"]
+    series = defaultdict(list)
+    for (stock, day), (s, n) in sums.items():
+        if n:
+            series[stock].append((day, s / n))
+    returns = defaultdict(list)
+    for stock, day, ret in duck_rows(root, RETURNS_SQL)[1]:
+        returns[stock].append((day, ret))
+    expected = []
+    for stock, days in series.items():
+        later = sorted(returns[stock])
+        e = None
+        for day, x in sorted(days):
+            nxt = next((ret for d, ret in later if d > day), None)
+            expected.append((stock, day, x, e, None if e is None else x - e, nxt))
+            e = x if e is None else 0.3 * x + 0.7 * e
+    got = correlation.sentiment_surprise_job(spark, root)
+    assert_rows_equal(got.columns, spark_rows(got),
+                      ["Stock", "Day", "avg_sentiment", "prior_ewma", "surprise", "next_return"],
+                      expected)
+    assert any(r[4] is not None and r[5] is not None for r in expected)
+
+
 @pytest.mark.parametrize("alpha", [0.01, 0.3, 0.9, 0.99])
 def test_ewma_is_exact_for_any_smoothing(spark, alpha):
     # A made-up series of 1,500 days for two stocks: long enough to span

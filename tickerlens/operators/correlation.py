@@ -203,6 +203,27 @@ def ewma_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     return ewma_sentiment(tables.fact_history(spark, root))
 
 
+def sentiment_surprise(fact: DataFrame, prices: DataFrame, alpha: float = 0.3) -> DataFrame:
+    """Per stock and news day (names pooled): the day's average sentiment, its
+    exponential moving average up to the previous news day, the surprise
+    (the difference; NULL on a stock's first news day) and the return of
+    the next valid trading day (NULL when none is known yet), to test
+    whether unexpected tone moves prices more than tone itself."""
+    daily = pooled_daily_sentiment(fact).where(F.col("avg_sentiment").isNotNull())
+    prior = F.lag("ewma").over(Window.partitionBy("Stock").orderBy("Day"))
+    smoothed = ewma(daily, "avg_sentiment", alpha).select(
+        "Stock", "Day", F.col("avg_sentiment").alias("x"), prior.alias("prior_ewma"))
+    pairs = pair_with_next_return(smoothed, prices, keep_unpaired=True)
+    return pairs.select(
+        "Stock", "Day", F.col("x").alias("avg_sentiment"), "prior_ewma",
+        (F.col("x") - F.col("prior_ewma")).alias("surprise"),
+        F.col("y").alias("next_return"))
+
+
+def sentiment_surprise_job(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_surprise(tables.fact_history(spark, root), tables.price_rows(spark, root))
+
+
 def market_cap_bucket(cap: Column) -> Column:
     """Large from 10 billion USD, mid from 2 billion, small below; unknown
     without a market cap."""
@@ -243,16 +264,20 @@ GROUP BY bucket
 """
 
 
-def pair_with_next_return(daily: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per stock and day of ``daily`` (columns Stock, Day, x): x and the return
-    y of the next valid trading day after it, where both are known.
+def pair_with_next_return(daily: DataFrame, prices: DataFrame,
+                          keep_unpaired: bool = False) -> DataFrame:
+    """Per stock and day of ``daily`` (columns Stock, Day, x and any others,
+    which are carried along): x and the return y of the next valid trading
+    day after it, where both are known; with ``keep_unpaired``, days without
+    a later return stay, with y NULL.
 
     The next return is found without a range join: measure rows and return
     rows of one stock are interleaved in one window ordered newest first, and
     each measure row takes the last return row seen before it.
     """
+    extra = [c for c in daily.columns if c not in ("Stock", "Day", "x")]
     x_rows = daily.where(F.col("x").isNotNull()).select(
-        "Stock", "Day", F.lit(1).alias("kind"), F.col("x").cast("double").alias("x"),
+        "Stock", "Day", F.lit(1).alias("kind"), F.col("x").cast("double").alias("x"), *extra,
         F.lit(None).cast("double").alias("ret"))
     r_rows = daily_returns(prices).select(
         "Stock", "Day", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("x"), "ret")
@@ -261,10 +286,12 @@ def pair_with_next_return(daily: DataFrame, prices: DataFrame) -> DataFrame:
     w = (Window.partitionBy("Stock").orderBy(F.desc("Day"), F.desc("kind"))
          .rowsBetween(Window.unboundedPreceding, -1))
     next_ret = F.last(F.when(F.col("kind") == 0, F.struct("ret")), ignorenulls=True).over(w)
-    return (x_rows.unionByName(r_rows)
+    rows = (x_rows.unionByName(r_rows, allowMissingColumns=True)
             .withColumn("nxt", next_ret)
-            .where((F.col("kind") == 1) & F.col("nxt.ret").isNotNull())
-            .select("Stock", "Day", "x", F.col("nxt.ret").alias("y")))
+            .where(F.col("kind") == 1))
+    if not keep_unpaired:
+        rows = rows.where(F.col("nxt.ret").isNotNull())
+    return rows.select("Stock", "Day", "x", *extra, F.col("nxt.ret").alias("y"))
 
 
 def next_day_pairs(fact: DataFrame, prices: DataFrame) -> DataFrame:
