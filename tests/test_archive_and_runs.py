@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows_equal, data_root, duck_rows, spark_rows
 from tickerlens.operators import batches, corpus, correlation, staged
+from tickerlens.sources import tables
 
 SCALES = ["sf0.001", "odd"]
 
@@ -103,6 +104,25 @@ def test_select_and_cap_batches(spark, scale):
                       ["run_id", "symbol", "week_start", "article_id", "time_published"], capped)
 
 
+@pytest.mark.parametrize("limit", [None, 1, 3])
+def test_cap_batches_other_limits(spark, limit):
+    root = data_root("odd")
+    groups = defaultdict(list)
+    for r, s, w, a in _batch_articles(root):
+        groups[(r, s, w)].append(a)
+    capped = []
+    for (r, s, w), arts in groups.items():
+        arts = sorted(arts, key=lambda a: (a["url"], a["article_id"]))
+        arts = sorted(arts, key=lambda a: a["time_published"], reverse=True)
+        capped += [(r, s, w, a["article_id"], a["time_published"]) for a in arts[:limit]]
+    got = corpus.cap_batches(tables.news_corpus(spark, root), tables.flow_runs(spark, root),
+                             tables.tickers(spark, root), limit=limit)
+    assert_rows_equal(got.columns, spark_rows(got),
+                      ["run_id", "symbol", "week_start", "article_id", "time_published"], capped)
+    if limit is None:
+        assert len(capped) == len(_batch_articles(root))
+
+
 def _feed_len(body):
     if not body:
         return None

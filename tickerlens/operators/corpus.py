@@ -117,12 +117,15 @@ def select_batch_articles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cap_batches(corpus: DataFrame, runs: DataFrame, symbols: DataFrame,
-                limit: int = REQUEST_LIMIT, topic: str = DEFAULT_TOPIC) -> DataFrame:
+                limit: int | None = REQUEST_LIMIT, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The request limit: the newest ``limit`` articles of each run batch
-    (latest publish time first, then smaller url, then smaller id). The rank
-    filter is applied per partition before the shuffle, so a full batch of a
-    busy symbol never moves more than ``limit`` rows per task."""
+    (latest publish time first, then smaller url, then smaller id); with
+    ``limit`` None every article of the batch is kept. The rank filter is
+    applied per partition before the shuffle, so a full batch of a busy
+    symbol never moves more than ``limit`` rows per task."""
     rows = select_batch_articles(corpus, runs, symbols, topic, "time_published", "url")
+    if limit is None:
+        return rows.select("run_id", "symbol", "week_start", "article_id", "time_published")
     w = (Window.partitionBy("run_id", "symbol", "week_start")
          .orderBy(F.desc("time_published"), F.asc("url"), F.asc("article_id")))
     return (rows.withColumn("_rn", F.row_number().over(w))
