@@ -21,6 +21,8 @@ CASES = {
     "sector_sentiment": (reports.sector_sentiment_job, reports.SECTOR_SENTIMENT_SQL),
     "top_caps_per_sector": (reports.top_caps_per_sector_job, reports.TOP_CAPS_PER_SECTOR_SQL),
     "weekly_sector_trend": (reports.weekly_sector_trend_job, reports.WEEKLY_SECTOR_TREND_SQL),
+    "weekly_sector_rotation": (reports.weekly_sector_rotation_job,
+                               reports.WEEKLY_SECTOR_ROTATION_SQL),
     "dedupe_fact": (warehouse.dedupe_fact_job, warehouse.DEDUPE_FACT_SQL),
     "fact_reload_conflicts": (warehouse.fact_reload_conflicts_job,
                               warehouse.FACT_RELOAD_CONFLICTS_SQL),
@@ -56,6 +58,7 @@ CASES = {
     "run_load_audit": (audit.run_load_audit_job, audit.RUN_LOAD_AUDIT_SQL),
     "sentiment_move_size": (audit.sentiment_move_size_job, audit.SENTIMENT_MOVE_SIZE_SQL),
     "news_volume_move": (audit.news_volume_move_job, audit.NEWS_VOLUME_MOVE_SQL),
+    "earnings_news_move": (audit.earnings_news_move_job, audit.EARNINGS_NEWS_MOVE_SQL),
 }
 
 

@@ -5,6 +5,8 @@
   next-day moves than neutral ones.
 * ``news_volume_move``: whether busy news days precede larger moves,
   whatever their tone.
+* ``earnings_news_move``: whether days with earnings news precede larger
+  moves than other news days.
 * ``stale_prices``: symbols whose price history predates the newest run that
   asked for them, so their closes are refetched before a load.
 """
@@ -14,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.functions.dates import iso_date
+from tickerlens.functions.dates import compact_day, iso_date
 from tickerlens.operators.batches import parsed_runs, run_symbols
-from tickerlens.operators.corpus import expected_label
+from tickerlens.operators.corpus import expected_label, has_topic
 from tickerlens.functions.stats import pearson
 from tickerlens.operators.correlation import next_day_pairs, pair_with_next_return
 from tickerlens.sources import tables
@@ -181,6 +183,78 @@ FROM p GROUP BY Stock
 """
 
 
+def earnings_news_move(corpus: DataFrame, symbols: DataFrame, prices: DataFrame,
+                       topic: str = "earnings") -> DataFrame:
+    """Per known stock, over the archive's news days of the stock (days with
+    at least one article mentioning it, by publish day) followed by a known
+    next-day return: the days where at least one such article carries the
+    topic (tags trimmed, case ignored) and the other news days, the mean
+    absolute next-day return of each, and their ratio (NULL when a side is
+    missing or the other days' mean is 0).
+
+    The archive, not the warehouse, holds article topics. Mentions shrink to
+    one row per stock and day map-side before anything shuffles, so a symbol
+    named by a third of all articles sends at most one row per task and day;
+    only then are unknown symbols dropped.
+    """
+    mentions = corpus.select(
+        compact_day("time_published").alias("Day"),
+        has_topic("topics", topic).cast("int").alias("tagged"),
+        F.explode(F.array_distinct("tickers")).alias("Stock"))
+    known = symbols.select(F.col("symbol").alias("Stock"))
+    daily = (mentions.where(F.col("Day").isNotNull())
+             .groupBy("Stock", "Day").agg(F.max("tagged").alias("x"))
+             .join(known, "Stock", "left_semi"))
+    pairs = pair_with_next_return(daily, prices).withColumn("move", F.abs("y"))
+    on_topic = F.col("x") == 1
+    return pairs.groupBy("Stock").agg(
+        F.count_if(on_topic).alias("n_earnings_days"),
+        F.avg(F.when(on_topic, F.col("move"))).alias("earnings_abs_move"),
+        F.count_if(~on_topic).alias("n_other_days"),
+        F.avg(F.when(~on_topic, F.col("move"))).alias("other_abs_move"),
+    ).withColumn("move_ratio", F.try_divide("earnings_abs_move", "other_abs_move"))
+
+
+def earnings_news_move_job(spark: SparkSession, root: str) -> DataFrame:
+    return earnings_news_move(tables.news_corpus(spark, root), tables.tickers(spark, root),
+                              tables.price_rows(spark, root))
+
+
+EARNINGS_NEWS_MOVE_SQL = """
+WITH m AS (
+  SELECT CASE WHEN regexp_matches(time_published, '^[0-9]{8}')
+              THEN CAST(try_strptime(left(time_published, 8), '%Y%m%d') AS DATE) END AS "Day",
+         coalesce(list_bool_or(list_transform(topics, lambda t: lower(trim(t)) = 'earnings')),
+                  false) AS tagged,
+         unnest(list_distinct(tickers)) AS Stock
+  FROM news_corpus),
+x AS (
+  SELECT Stock, "Day", max(CASE WHEN tagged THEN 1 ELSE 0 END) AS x
+  FROM m WHERE "Day" IS NOT NULL AND Stock IN (SELECT symbol FROM tickers)
+  GROUP BY Stock, "Day"),
+v AS (
+  SELECT Stock, "Day", max_by("Value", (source_file, "Value")) AS "Value"
+  FROM price_rows WHERE "Value" > 0 AND NOT isnan("Value") GROUP BY Stock, "Day"),
+r AS (
+  SELECT Stock, "Day",
+         CAST("Value" AS DOUBLE) / CAST(lag("Value") OVER (PARTITION BY Stock ORDER BY "Day") AS DOUBLE) - 1 AS ret
+  FROM v),
+pairs AS (
+  SELECT x.Stock, x.x,
+         (SELECT r.ret FROM r WHERE r.Stock = x.Stock AND r."Day" > x."Day" ORDER BY r."Day" LIMIT 1) AS y
+  FROM x),
+p AS (SELECT Stock, x, abs(y) AS move FROM pairs WHERE y IS NOT NULL),
+s AS (
+  SELECT Stock,
+         count(*) FILTER (WHERE x = 1) AS n_earnings_days,
+         avg(move) FILTER (WHERE x = 1) AS earnings_abs_move,
+         count(*) FILTER (WHERE x = 0) AS n_other_days,
+         avg(move) FILTER (WHERE x = 0) AS other_abs_move
+  FROM p GROUP BY Stock)
+SELECT *, earnings_abs_move / nullif(other_abs_move, 0) AS move_ratio FROM s
+"""
+
+
 def stale_prices(runs: DataFrame, symbols: DataFrame, price_payloads: DataFrame) -> DataFrame:
     """Known symbols whose latest response holding a daily series was
     requested before the newest run that asked for them started (or that

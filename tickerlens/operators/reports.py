@@ -302,6 +302,59 @@ GROUP BY 1, 2
 """
 
 
+def weekly_sector_rotation(fact: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per Monday week and sector: the sector's articles and article-weighted
+    sentiment, the same sentiment in the calendar week before (NULL when the
+    sector had no articles then), the change, and the sector's rank among
+    that week's sectors by change (1 = the largest rise; equal changes share a
+    rank; NULL where the change is unknown).
+
+    Built on the weekly sector table, one row per sector and week: the week
+    before is an equi-join on the week shifted by seven days (so a gap week
+    is never mistaken for the previous one), and the ranking window holds one
+    week's sectors.
+    """
+    weekly = weekly_sector_trend(fact, symbols).select(
+        "sector", "week", "n_articles", "avg_sentiment")
+    before = weekly.select("sector", F.date_add("week", 7).alias("week"),
+                           F.col("avg_sentiment").alias("prev_avg_sentiment"))
+    joined = weekly.join(before, ["sector", "week"], "left").withColumn(
+        "change", F.col("avg_sentiment") - F.col("prev_avg_sentiment"))
+    by_rise = Window.partitionBy("week").orderBy(F.desc_nulls_last("change"))
+    return joined.withColumn(
+        "rise_rank", F.when(F.col("change").isNotNull(), F.rank().over(by_rise)))
+
+
+def weekly_sector_rotation_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_sector_rotation(tables.fact_history(spark, root), tables.tickers(spark, root))
+
+
+WEEKLY_SECTOR_ROTATION_SQL = """
+WITH daily AS (
+  SELECT Stock, "Day", sum(Sentiment) AS s, sum(Record_Count) AS n
+  FROM fact_history GROUP BY Stock, "Day"
+), weekly AS (
+  SELECT Stock, CAST(date_trunc('week', "Day") AS DATE) AS week, sum(s) AS s, sum(n) AS n
+  FROM daily GROUP BY 1, 2
+), ws AS (
+  SELECT coalesce(t.sector, 'unknown') AS sector, w.week,
+         CAST(sum(w.n) AS BIGINT) AS n_articles,
+         sum(w.s) / nullif(sum(w.n), 0) AS avg_sentiment
+  FROM weekly w LEFT JOIN tickers t ON w.Stock = t.symbol
+  GROUP BY 1, 2
+), j AS (
+  SELECT a.sector, a.week, a.n_articles, a.avg_sentiment,
+         b.avg_sentiment AS prev_avg_sentiment,
+         a.avg_sentiment - b.avg_sentiment AS change
+  FROM ws a LEFT JOIN ws b
+    ON a.sector = b.sector AND b.week = CAST(a.week - INTERVAL 7 DAY AS DATE)
+)
+SELECT *, CASE WHEN change IS NOT NULL
+               THEN rank() OVER (PARTITION BY week ORDER BY change DESC NULLS LAST) END AS rise_rank
+FROM j
+"""
+
+
 def top_caps_per_sector(symbols: DataFrame, k: int = 5) -> DataFrame:
     """The k largest symbols by market cap in each sector. The rank filter
     lets Spark cut every partition to k rows per sector before the shuffle."""
