@@ -162,6 +162,10 @@ def ewma(daily: DataFrame, value: str, alpha: float = 0.3, key: str = "Stock",
     last value, itself that block's local sum plus ``d^B`` times the one
     before; older blocks weigh less than ``d^2B`` (at most 1e-34) and are
     below double precision.
+
+    The two previous block ends are read with running ``last`` windows in
+    (block, position) order, the same sort as the in-block window, so the
+    whole average costs one shuffle by key and no join.
     """
     if not 0.0 < alpha <= 1.0:
         raise ValueError(f"alpha must be in (0, 1], got {alpha}")
@@ -177,19 +181,19 @@ def ewma(daily: DataFrame, value: str, alpha: float = 0.3, key: str = "Stock",
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = F.pow(F.lit(d), F.col("_j")) * F.sum(
         coef * F.col(value) * F.pow(F.lit(d), -F.col("_j"))).over(in_block)
-    with_local = ranked.withColumn("_local", local)
-    ends = (with_local.groupBy(key, "_blk")
-            .agg(F.max_by("_local", "_k").alias("_end")))
-    by_block = Window.partitionBy(key).orderBy("_blk")
-    carry = ends.select(
-        key, "_blk",
-        (F.coalesce(F.lag("_end", 1).over(by_block), F.lit(0.0))
-         + F.lit(d ** block)
-         * F.coalesce(F.lag("_end", 2).over(by_block), F.lit(0.0))).alias("_carry"))
-    return (with_local.join(carry, [key, "_blk"])
-            .withColumn("ewma", F.col("_local")
-                        + F.pow(F.lit(d), F.col("_j") + 1) * F.col("_carry"))
-            .drop("_k", "_blk", "_j", "_local", "_carry"))
+    # Every block but the last is full, so its end is the row with j = B-1.
+    earlier = (Window.partitionBy(key).orderBy("_blk", "_k")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    is_end = F.col("_j") == block - 1
+    ends = (ranked.withColumn("_local", local)
+            .withColumn("_end1", F.last(F.when(is_end, F.col("_local")), ignorenulls=True)
+                        .over(earlier))
+            .withColumn("_end2", F.last(F.when(is_end, F.col("_end1")), ignorenulls=True)
+                        .over(earlier)))
+    carry = (F.coalesce(F.col("_end1"), F.lit(0.0))
+             + F.lit(d ** block) * F.coalesce(F.col("_end2"), F.lit(0.0)))
+    return (ends.withColumn("ewma", F.col("_local") + F.pow(F.lit(d), F.col("_j") + 1) * carry)
+            .drop("_k", "_blk", "_j", "_local", "_end1", "_end2"))
 
 
 def ewma_sentiment(fact: DataFrame, alpha: float = 0.3) -> DataFrame:
