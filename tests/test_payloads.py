@@ -211,3 +211,54 @@ def test_news_coverage(spark, scale):
     got = ingest.news_coverage_job(spark, root)
     assert_rows_equal(got.columns, spark_rows(got),
                       ["symbol", "week_start", "n_items", "capped", "n_requests"], expected)
+
+
+def _pearson(xs, ys):
+    n = len(xs)
+    if n < 2:
+        return None
+    mx, my = sum(xs) / n, sum(ys) / n
+    cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / (n - 1)
+    vx = sum((x - mx) ** 2 for x in xs) / (n - 1)
+    vy = sum((y - my) ** 2 for y in ys) / (n - 1)
+    return None if vx == 0 or vy == 0 else cov / math.sqrt(vx * vy)
+
+
+@pytest.mark.parametrize("scale", SCALES + ["sf0.01"])
+def test_ticker_score_gap(spark, scale):
+    root = data_root(scale)
+    latest = {}
+    for r in _table(root, "news_payloads"):
+        obj = _obj(r["body"])
+        feed = obj.get("feed") if obj else None
+        if isinstance(feed, list):
+            key = (r["symbol"], r["week_start"])
+            cand = (r["requested_at"], r["payload_id"], feed)
+            if key not in latest or cand[:2] > latest[key][:2]:
+                latest[key] = cand
+    items = set()
+    for (symbol, _), (_, _, feed) in latest.items():
+        for item in feed:
+            own = [t for t in item.get("ticker_sentiment") or []
+                   if isinstance(t, dict) and t.get("ticker") == symbol]
+            overall = _float(item.get("overall_sentiment_score"))
+            ticker = _float(own[0].get("ticker_sentiment_score")) if own else None
+            if overall is None or ticker is None or math.isnan(overall) or math.isnan(ticker):
+                continue
+            items.add((symbol, item.get("url"), item.get("time_published"), item.get("title"),
+                       overall, ticker))
+    per_symbol = {}
+    for symbol, *_, overall, ticker in items:
+        per_symbol.setdefault(symbol, []).append((overall, ticker))
+    expected = []
+    for symbol, pairs in per_symbol.items():
+        overall = [p[0] for p in pairs]
+        ticker = [p[1] for p in pairs]
+        n = len(pairs)
+        expected.append((symbol, n, sum(overall) / n, sum(ticker) / n,
+                         sum(t - o for o, t in pairs) / n, _pearson(ticker, overall)))
+    got = ingest.ticker_score_gap_job(spark, root)
+    assert_rows_equal(got.columns, spark_rows(got),
+                      ["symbol", "n_items", "mean_overall", "mean_ticker", "mean_gap", "r"],
+                      expected)
+    assert any(r[5] is not None for r in expected)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tickerlens import schemas
 from tickerlens.functions.dates import compact_day, date_micros, iso_date
+from tickerlens.functions.stats import pearson
 from tickerlens.sources import tables
 from tickerlens.sources.payloads import body_missing, payload_reason, with_news_feed, \
-    with_price_series
+    with_price_series, with_scored_news_feed
 
 DEFAULT_PRICE_FROM = "2023-01-02"
 DEFAULT_PRICE_TO = "2024-12-30"
@@ -237,6 +238,45 @@ def news_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return news_coverage(tables.news_payloads(spark, root))
 
 
+def ticker_score_gap(payloads: DataFrame) -> DataFrame:
+    """Per requested symbol: how the article's score for that symbol differs
+    from its whole-article score. Over the distinct items (url, publish time,
+    title and both scores) of each symbol-week's latest response holding a
+    feed, where the whole-article score and the first per-ticker entry naming
+    the requested symbol both read as numbers: items, the mean of each score,
+    the mean gap (ticker minus whole article) and their Pearson correlation.
+
+    Only a response's key columns and its parsed feed cross the ranking
+    shuffle; items shrink to distinct rows map-side before the per-symbol
+    aggregation, so a busy symbol's full batches add no hot task.
+    """
+    decoded = with_scored_news_feed(payloads).where(F.col("feed").isNotNull()).select(
+        "payload_id", "symbol", "week_start", "requested_at", "feed")
+    w = (Window.partitionBy("symbol", "week_start")
+         .orderBy(F.desc("requested_at"), F.desc("payload_id")))
+    latest = decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    items = latest.select("symbol", F.explode("feed").alias("item"))
+    own = F.filter("item.ticker_sentiment", lambda t: t["ticker"] == F.col("symbol"))
+    scored = items.select(
+        "symbol", F.col("item.url").alias("url"),
+        F.col("item.time_published").alias("time_published"),
+        F.col("item.title").alias("title"),
+        F.col("item.overall_sentiment_score").try_cast("double").alias("overall"),
+        F.get(own, 0)["ticker_sentiment_score"].try_cast("double").alias("ticker"))
+    usable = scored.where(F.col("overall").isNotNull() & F.col("ticker").isNotNull()
+                          & ~F.isnan("overall") & ~F.isnan("ticker")).dropDuplicates()
+    return usable.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.avg("overall").alias("mean_overall"),
+        F.avg("ticker").alias("mean_ticker"),
+        F.avg(F.col("ticker") - F.col("overall")).alias("mean_gap"),
+        pearson("ticker", "overall").alias("r"))
+
+
+def ticker_score_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    return ticker_score_gap(tables.news_payloads(spark, root))
+
+
 def late_news_payloads(payloads: DataFrame, grace_days: int = 7) -> DataFrame:
     """News responses that landed more than ``grace_days`` after their
     five-day window closed, with the whole days elapsed since it closed."""

@@ -83,3 +83,14 @@ FEED_ITEM = StructType([
     StructField("overall_sentiment_score", StringType()),
 ])
 NEWS_PAYLOAD = StructType([StructField("feed", ArrayType(FEED_ITEM))])
+
+# A feed item with its per-ticker scores, for the jobs that compare a
+# ticker's own score with the whole article's.
+TICKER_SCORE = StructType([
+    StructField("ticker", StringType()),
+    StructField("ticker_sentiment_score", StringType()),
+])
+SCORED_FEED_ITEM = StructType(FEED_ITEM.fields + [
+    StructField("ticker_sentiment", ArrayType(TICKER_SCORE)),
+])
+SCORED_NEWS_PAYLOAD = StructType([StructField("feed", ArrayType(SCORED_FEED_ITEM))])

@@ -64,6 +64,11 @@ def with_news_feed(payloads: DataFrame) -> DataFrame:
     return _decoded(payloads, schemas.NEWS_PAYLOAD, "feed", "feed")
 
 
+def with_scored_news_feed(payloads: DataFrame) -> DataFrame:
+    """Like ``with_news_feed``, with each item's per-ticker scores as well."""
+    return _decoded(payloads, schemas.SCORED_NEWS_PAYLOAD, "feed", "feed")
+
+
 def payload_reason(missing: Column, parses: Column, has_content: Column,
                    missing_content: str) -> Column:
     """Why a response is unusable, or NULL when it is usable."""
