@@ -433,7 +433,7 @@ def test_article_clusters_long_chain_settles_quickly(spark):
     n = 512
     rows = [(i, f"u{i // 2}", f"t{(i + 1) // 2}") for i in range(n)]
     df = spark.createDataFrame(rows, "article_id bigint, url string, title string")
-    got = corpus.article_clusters(df, max_rounds=14)
+    got = corpus.article_clusters(df)
     assert {tuple(r) for r in got.select("cluster_id", "cluster_size").distinct().collect()} == \
         {(0, n)}
 

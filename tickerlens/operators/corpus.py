@@ -254,12 +254,12 @@ def late_article_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_articles(corpus: DataFrame, symbols: DataFrame,
-                             lg_config_k: int = 12) -> DataFrame:
+                             lg_config_k: int = 15) -> DataFrame:
     """Per mentioned symbol and publish month, an estimate of the distinct
     article urls.
 
     The HLL sketch keeps exact hash coupons while a group is small and
-    switches to 2^lg_config_k registers (about 1.6% standard error at 12)
+    switches to 2^lg_config_k registers (about 0.6% standard error at 15)
     when it grows, so small groups are counted exactly and large ones within
     a few percent. Sketches merge partial results before the shuffle, so a
     symbol that most articles mention costs one fixed-size sketch per task.
@@ -286,7 +286,7 @@ def _story_edges(corpus: DataFrame) -> DataFrame:
     return by_url.unionByName(by_title)
 
 
-def story_labels(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
+def story_labels(corpus: DataFrame) -> DataFrame:
     """Connected components of archive entries linked by a shared url or a
     shared non-empty title (trimmed, lower-cased): each article with the
     smallest id of its cluster as ``cluster_id``.
@@ -297,7 +297,8 @@ def story_labels(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
     few map-side combinable aggregations and equi-joins; a key shared by a
     huge number of articles reduces to one row per task before its shuffle.
     Each round's labels are checkpointed to the shared folder, cutting the
-    lineage so a lost executor recomputes one round, not all of them.
+    lineage so a lost executor recomputes one round, not all of them. Labels only
+    fall, so the rounds end when none changes.
     """
     spark = corpus.sparkSession
     shared_dir(spark)
@@ -305,7 +306,7 @@ def story_labels(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
     key_min = edges.groupBy("key").agg(F.min("article_id").alias("label"))
     labels = (edges.join(key_min, "key").groupBy("article_id")
               .agg(F.min("label").alias("label"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "article_id").groupBy("key").agg(
             F.min("label").alias("label"))
         spread = edges.join(key_label, "key").groupBy("article_id").agg(
@@ -321,15 +322,13 @@ def story_labels(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"story clusters did not settle in {max_rounds} rounds")
     return corpus.select("article_id").join(labels, "article_id", "left").select(
         "article_id", F.coalesce("label", "article_id").alias("cluster_id"))
 
 
-def article_clusters(corpus: DataFrame, max_rounds: int = 100) -> DataFrame:
+def article_clusters(corpus: DataFrame) -> DataFrame:
     """Story clusters (see ``story_labels``) with each cluster's size."""
-    members = story_labels(corpus, max_rounds)
+    members = story_labels(corpus)
     sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return members.join(sizes, "cluster_id").select("article_id", "cluster_id", "cluster_size")
 

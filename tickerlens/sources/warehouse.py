@@ -27,7 +27,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
             .select(*schemas.FACT_COLUMNS))
 
 
-def _by_day(fact: DataFrame) -> DataFrame:
+def by_day(fact: DataFrame) -> DataFrame:
     """Rows grouped for a Day-partitioned write. The rebalance hint lets
     adaptive execution write about one file per day, splitting a day that
     holds a large share of the rows and merging small ones, instead of one
@@ -36,13 +36,15 @@ def _by_day(fact: DataFrame) -> DataFrame:
 
 
 def append_fact(fact: DataFrame, target: str, format: str = "parquet",
-                as_table: bool = False, **options: str) -> None:
-    """Append fact rows, partitioned by ``Day``, to the folder ``target`` or,
-    with ``as_table``, to the catalog table of that name, in any format Spark
-    writes, with the writer ``options`` given. A write failure raises and
-    fails the job."""
-    writer = (_by_day(fact).write.format(format).options(**options).mode("append")
-              .partitionBy("Day"))
+                as_table: bool = False, partitions: tuple[str, ...] = ("Day",),
+                **options: str) -> None:
+    """Append fact rows to the folder ``target`` or, with ``as_table``, to the
+    catalog table of that name, in any format Spark writes, with the writer
+    ``options`` given. ``partitions`` must name the columns by which an existing
+    target is partitioned: none for an unpartitioned one. A write failure raises
+    and fails the job."""
+    writer = (by_day(fact).write.format(format).options(**options).mode("append")
+              .partitionBy(*partitions))
     if as_table:
         writer.saveAsTable(target)
     else:
@@ -64,7 +66,9 @@ def days_present(spark: SparkSession, path: str, lo: dt.date, hi: dt.date) -> se
         found = (spark.read.schema(schemas.FACT).option("basePath", path)
                  .parquet(f"{path.rstrip('/')}/{pattern}").select("Day").distinct())
         return {r.Day for r in found.collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 
@@ -85,7 +89,7 @@ def replace_period(spark: SparkSession, fact: DataFrame, path: str, from_date: s
     try:
         old_days = days_present(spark, path, lo, hi)
         new_days = {r.Day for r in rows.select("Day").distinct().collect()}
-        (_by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("Day").parquet(path))
     finally:
         rows.unpersist()

@@ -2,10 +2,10 @@
 article count and mean score, from the archive read as a stream.
 
 Archive entries land in arrival order. An entry that arrives more than 24
-hours after its publish time is late and dropped; the event-time watermark
-of 24 hours on the publish time lets Spark close hourly windows and evict
-their state. Each micro-batch emits the windows it updated; the report is
-the newest emitted row per symbol and hour.
+hours after its publish time is late and dropped. The watermark of 24 hours
+follows the earlier of publish and arrival time, so an article dated in the
+future cannot make later ones count as late. Each micro-batch emits the sums it
+updated, per publish hour and hour of that time; the report adds up the newest.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ LATENESS = "24 hours"
 HOURLY = StructType([
     StructField("Stock", StringType()),
     StructField("hour", TimestampType()),
+    StructField("seen_hour", TimestampType()),
     StructField("n_articles", LongType()),
-    StructField("avg_score", DoubleType()),
+    StructField("n_scored", LongType()),
+    StructField("score_sum", DoubleType()),
     StructField("batch_id", LongType()),
 ])
 
@@ -38,7 +40,8 @@ def on_time_mentions(archive: DataFrame, symbols: DataFrame,
         F.col("published").isNotNull())
     delay = F.unix_micros("ingested_at") - F.unix_micros("published")
     on_time = published.where(delay <= max_delay_hours * MICROS_PER_HOUR)
-    mentions = on_time.select("published", "overall_sentiment_score",
+    mentions = on_time.select("published", F.least("published", "ingested_at").alias("seen"),
+                              "overall_sentiment_score",
                               F.explode(F.array_distinct("tickers")).alias("Stock"))
     known = symbols.select(F.col("symbol").alias("Stock"))
     return mentions.join(known, "Stock", "left_semi")
@@ -63,18 +66,25 @@ def start_hourly_sentiment(spark: SparkSession, landing: str, schema: StructType
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    mentions = on_time_mentions(reader.parquet(landing), symbols).withWatermark(
-        "published", LATENESS)
-    counts = hourly_counts(mentions)
+    mentions = on_time_mentions(reader.parquet(landing), symbols).withWatermark("seen", LATENESS)
+    micros = F.unix_micros("published")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+    sums = mentions.groupBy("Stock", hour.alias("hour"), F.window("seen", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.count("overall_sentiment_score").alias("n_scored"),
+        F.sum(F.col("overall_sentiment_score").cast("double")).alias("score_sum"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("Stock", F.col("w.start").alias("hour"), "n_articles",
-                                 "avg_score"), output, batch_id)
+        write_batch(batch.select("Stock", "hour", F.col("w.start").alias("seen_hour"),
+                                 "n_articles", "n_scored", "score_sum"), output, batch_id)
 
-    return run_stream(counts, process, checkpoint, output_mode="update",
+    return run_stream(sums, process, checkpoint, output_mode="update",
                       available_now=available_now, processing_time=processing_time)
 
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:
-    """The report so far: per symbol and hour, the newest emitted counts."""
-    return latest_per_key(read_batches(spark, output, HOURLY), ["Stock", "hour"])
+    """The report so far: per symbol and hour, the newest emitted sums added up."""
+    newest = latest_per_key(read_batches(spark, output, HOURLY), ["Stock", "hour", "seen_hour"])
+    return newest.groupBy("Stock", "hour").agg(
+        F.sum("n_articles").alias("n_articles"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("avg_score"))
