@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.features import SIZE, WORDS, Rows, batches, text_features
+from tickerlens.llm.features import SIZE, WORDS, Rows, batches, slices, text_features
 from tickerlens.session import shared_dir
 
 TRAINING_ROWS = 12_000
@@ -44,15 +44,16 @@ def _posteriors(rows: Rows, weights: np.ndarray, bias: np.ndarray) -> np.ndarray
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(texts: pd.Series, labels: np.ndarray, n_domains: int, epochs: int = 6,
+def fit(texts: pd.Series, labels: np.ndarray, n_domains: int, steps: int = 600,
         rate: float = 0.1, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Softmax regression; words seen in under SEEN_IN texts have no weight."""
+    """Softmax regression in about ``steps`` steps, so that short tables are gone
+    through more often; words seen in under SEEN_IN texts have no weight."""
     rows = _present(text_features(texts))
     weights, seen = np.zeros((SIZE, n_domains)), np.full((SIZE, n_domains), 1e-3)
     bias = np.log((np.bincount(labels, minlength=n_domains) + 1) / (len(labels) + n_domains))
     known = np.bincount(rows.numbers, minlength=SIZE) >= SEEN_IN
     known[WORDS:] = True
-    for epoch in range(epochs):
+    for epoch in range(-(-128 * steps // len(labels)) if len(labels) else 0):
         for chosen, part in batches(rows, 128, seed + epoch):
             errors = _posteriors(part, weights, bias)
             errors[np.arange(len(chosen)), labels[chosen]] -= 1
@@ -84,9 +85,11 @@ def membership(documents: DataFrame, labelled: DataFrame, names: list[str],
     @F.pandas_udf("n_tokens bigint, shares array<double>")
     def posteriors(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = _present(text_features(texts))
-            shares = _posteriors(found, *shared.value) if len(texts) else []
-            yield pd.DataFrame({"n_tokens": found.words, "shares": list(shares)})
+            found = []
+            for part in slices(texts):
+                rows = _present(text_features(part))
+                found += zip(rows.words, _posteriors(rows, *shared.value))
+            yield pd.DataFrame(found, columns=["n_tokens", "shares"])
 
     return posteriors("text")
 
@@ -96,7 +99,7 @@ def fit_rates(members: DataFrame, weights: dict[str, float], most: float = 1.0)
     domain tokens and targets; ``rate`` turns them into a document's rate.
 
     Rates start at 1 and stay between 0 and ``most``. The mix is as large as the
-    scarcest domain allows. Each step is one aggregation over all documents; it is
+    domain of the largest weight allows; others that fall short are used whole. Each step is one aggregation over all documents; it is
     scaled by the domains' overlap, so a few steps settle it. They end when the
     targets are met or a step no longer brings the totals nearer to them.
     """
@@ -105,7 +108,8 @@ def fit_rates(members: DataFrame, weights: dict[str, float], most: float = 1.0)
     tokens = [F.col("n_tokens") * F.col("shares")[i] for i in range(k)]
     available = np.array([value or 0 for value in members.agg(*(
         F.sum(column) for column in tokens)).first()], float)
-    total = min((have / share for have, share in zip(available, wanted) if share), default=0)
+    total = most * available[wanted.argmax()] / wanted.max()
+    goals = np.minimum(total * wanted, most * available)
     steps: list[np.ndarray] = []
     nearest = np.inf
     while total:
@@ -116,7 +120,7 @@ def fit_rates(members: DataFrame, weights: dict[str, float], most: float = 1.0)
             *(F.sum(free * column * F.col("shares")[j]) for column in tokens for j in range(k)),
             *(F.sum(column * F.col("shares")[j]) for column in tokens for j in range(k)),
         ).first()], float)
-        off = found[:k] - total * wanted
+        off = found[:k] - goals
         distance = float(np.sqrt((off ** 2).sum()))
         if distance > (1 - LEAST_GAIN) * nearest:
             return steps[:-1]
