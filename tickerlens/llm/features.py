@@ -78,6 +78,11 @@ def text_features(texts: Iterable[str | None]) -> Rows:
                 np.concatenate([[0], np.cumsum(sizes)[:-1]]), np.array(words))
 
 
+def slices(rows, size: int = 1_000) -> Iterable:
+    """A long column or table in parts, whose features fit into memory together."""
+    return (rows[start:start + size] for start in range(0, len(rows), size))
+
+
 def batches(rows: Rows, size: int, seed: int) -> Iterable[tuple[np.ndarray, Rows]]:
     """The texts in random order, ``size`` at a time, with their places."""
     order, sizes = np.random.default_rng(seed).permutation(len(rows.starts)), rows.sizes()

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.features import SIZE, Rows, batches, text_features
+from tickerlens.llm.features import SIZE, Rows, batches, slices, text_features
 
 RANK = 6
 TRAINING_ROWS = 12_000
@@ -125,7 +125,9 @@ def quality_score(machine: FactorisationMachine, text: str = "text",
     @F.pandas_udf("double")
     def score(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, lengths in columns:
-            yield pd.Series(shared.value.scores(document_features(texts, lengths)))
+            yield pd.Series([score for part in zip(slices(texts), slices(lengths))
+                             for score in shared.value.scores(document_features(*part))],
+                            dtype="float64")
 
     return score(F.col(text), F.col(n_chars))
 
