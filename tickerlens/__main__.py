@@ -1,8 +1,5 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files tickerlens.zip -m tickerlens reports.daily_trend_job \\
-        /lake/market /lake/reports/daily_trend
-
     python -m tickerlens operators.reports.daily_trend_job /lake/market /tmp/out --master local[8]
 
 The job is named as ``<module>.<function>`` under ``tickerlens`` (the
