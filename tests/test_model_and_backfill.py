@@ -1,5 +1,4 @@
-"""The direction model learns a planted signal; the backfill plan skips
-what is done and respects the request quotas."""
+"""The direction model learns a planted signal; a backfill covers its year's weeks."""
 
 import datetime as dt
 import math
@@ -45,34 +44,3 @@ def test_year_weeks():
     weeks = backfill.year_weeks(2024)
     assert weeks[0] == dt.date(2024, 1, 1) and weeks[-1] == dt.date(2024, 12, 30)
     assert len(weeks) == 53 and all(w.weekday() == 0 for w in weeks)
-
-
-def test_backfill_plan_resumes_and_paces(spark):
-    # Made-up inputs: three symbols; AAA already has a usable feed for the
-    # first week and a full price history, BBB a feed that is a quota note.
-    symbols = spark.createDataFrame([("AAA", "A"), ("BBB", "B"), ("CCC", "C")],
-                                    "symbol string, company string")
-    series = '{"Time Series (Daily)": {"2023-12-29": {"5. adjusted close": "1.0"}}}'
-    prices = spark.createDataFrame(
-        [(1, "AAA", dt.datetime(2024, 1, 2), series)],
-        "payload_id bigint, symbol string, requested_at timestamp, body string")
-    news = spark.createDataFrame(
-        [(1, 9, "AAA", dt.date(2023, 1, 2), dt.datetime(2023, 1, 9), '{"feed": []}'),
-         (2, 9, "BBB", dt.date(2023, 1, 2), dt.datetime(2023, 1, 9), '{"Note": "quota"}')],
-        "payload_id bigint, run_id bigint, symbol string, week_start date, "
-        "requested_at timestamp, body string")
-    fact = spark.createDataFrame([], schemas.FACT)
-    plan = backfill.backfill_plan(spark, symbols, prices, news, fact, 2023,
-                                  per_minute=5, per_day=20, buckets=4)
-    rows = plan.collect()
-    fetch = [r for r in rows if r.action.startswith("fetch")]
-    assert sorted(r.symbol for r in fetch if r.action == "fetch_prices") == ["BBB", "CCC"]
-    news_rows = {(r.symbol, r.week_start) for r in fetch if r.action == "fetch_news"}
-    assert ("AAA", dt.date(2023, 1, 2)) not in news_rows
-    assert ("BBB", dt.date(2023, 1, 2)) in news_rows
-    assert len(news_rows) == 3 * 52 - 1
-    assert sorted(r.seq for r in fetch) == list(range(len(fetch)))
-    for r in fetch:
-        assert r.quota_day == r.seq // 20 and r.quota_minute == (r.seq % 20) // 5
-    assert [r for r in rows if r.action == "load"] == [
-        r for r in rows if r.symbol == "AAA" and r.week_start == dt.date(2023, 1, 2)]

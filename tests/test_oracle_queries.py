@@ -6,9 +6,12 @@ import pytest
 
 from tests.helpers import assert_matches_sql, data_root
 from tickerlens.operators import audit, batches, correlation, corpus, fact, ingest, reports, \
-    staged, warehouse
+    signals, staged, warehouse
 
 CASES = {
+    "news_event_study": (signals.news_event_study_job, signals.NEWS_EVENT_STUDY_SQL),
+    "tone_portfolio": (signals.tone_portfolio_job, signals.TONE_PORTFOLIO_SQL),
+    "topic_move": (signals.topic_move_job, signals.TOPIC_MOVE_SQL),
     "daily_trend": (reports.daily_trend_job, reports.DAILY_TREND_SQL),
     "daily_extremes": (reports.daily_extremes_job, reports.DAILY_EXTREMES_SQL),
     "ticker_summary": (reports.ticker_summary_job, reports.TICKER_SUMMARY_SQL),

@@ -12,7 +12,7 @@ from tests.helpers import assert_matches_sql, assert_rows_equal, data_root, duck
     spark_rows
 from tickerlens import schemas
 from tickerlens.operators import fact as fact_ops
-from tickerlens.operators import staged
+from tickerlens.operators import ingest, staged
 from tickerlens.plans import run_period, transform
 from tickerlens.sources import staging, tables, warehouse
 
@@ -200,7 +200,15 @@ def test_run_period_and_staging(spark, scratch, scale):
     assert_rows_equal(got.columns, spark_rows(got), schemas.FACT_COLUMNS, expected)
     stored = warehouse.read_fact(spark, os.path.join(work, "fact"))
     assert_rows_equal(stored.columns, spark_rows(stored), schemas.FACT_COLUMNS, expected)
-    assert spark.read.parquet(os.path.join(work, "rejects", "price_rejects")).count() >= 0
+    rejects = spark.read.parquet(os.path.join(work, "rejects", "price_rejects"))
+    reported = ingest.price_rejects_job(spark, root)
+    assert_rows_equal(rejects.columns, spark_rows(rejects), reported.columns, spark_rows(reported))
+    # Facts built from the CSV staging are the same but for empty titles.
+    staged_run = run_period.run_period(
+        spark, tables.price_payloads(spark, root), tables.news_payloads(spark, root),
+        tables.tickers(spark, root), os.path.join(scratch, "csv", "fact"),
+        os.path.join(scratch, "csv", "rejects"), lake=os.path.join(scratch, "csv", "lake"))
+    assert staged_run.count() == got.count()
 
 
 def test_staging_keeps_awkward_titles(spark, scratch):

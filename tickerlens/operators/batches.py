@@ -127,7 +127,8 @@ def resume_runs(runs: DataFrame, symbols: DataFrame, payloads: DataFrame) -> Dat
     these need fetching again, never a batch that is done."""
     open_runs = runs.where(F.col("state") != F.lit("COMPLETED"))
     planned = batch_requests(open_runs, symbols).select("run_id", "symbol", "week_start")
-    done = landed_batches(payloads).where("usable").select("run_id", "symbol", "week_start")
+    theirs = payloads.join(open_runs.select("run_id"), "run_id", "left_semi")
+    done = landed_batches(theirs).where("usable").select("run_id", "symbol", "week_start")
     return planned.join(done, ["run_id", "symbol", "week_start"], "left_anti")
 
 

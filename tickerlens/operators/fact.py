@@ -32,32 +32,36 @@ def _null_articles() -> list:
             F.lit(None).cast("string").alias("Title")]
 
 
-def filled_articles(articles: DataFrame) -> DataFrame:
+def filled_articles(articles: DataFrame, *by: str) -> DataFrame:
     """Article columns as the fact table stores them: a NULL or NaN score and a
     NULL count become 0, the values an outer join followed by a zero fill
     would leave."""
     s = F.col("Sentiment")
     return articles.select(
-        *FACT_KEYS, "Time", "URL", "Title",
+        *by, *FACT_KEYS, "Time", "URL", "Title",
         F.when(s.isNull() | F.isnan(s), F.lit(0.0).cast("float")).otherwise(s).alias("Sentiment"),
         F.coalesce(F.col("Record_Count"), F.lit(0)).alias("Record_Count"),
     )
 
 
-def build_fact(prices: DataFrame, articles: DataFrame) -> DataFrame:
+def build_fact(prices: DataFrame, articles: DataFrame, *by: str) -> DataFrame:
     """Fact rows: one per article on a day with a positive price, one
     placeholder (NULL Time, URL, Title; Sentiment 0; Record_Count 0) per such
-    price without articles. Repeated input rows stay repeated."""
-    priced = prices.where(valid_price("Value")).select(*FACT_KEYS, "Value")
-    arts = filled_articles(articles)
-    matched = priced.join(arts, FACT_KEYS, "inner")
-    article_keys = arts.select(*FACT_KEYS).distinct()
-    placeholders = priced.join(article_keys, FACT_KEYS, "left_anti").select(
-        *FACT_KEYS, "Value", *_null_articles(),
+    price without articles. Repeated input rows stay repeated. With ``by``,
+    columns of both inputs such as a run's id, each of their values has its own
+    fact rows and the columns come first."""
+    keys = [*by, *FACT_KEYS]
+    priced = prices.where(valid_price("Value")).select(*keys, "Value")
+    arts = filled_articles(articles, *by)
+    matched = priced.join(arts, keys, "inner")
+    article_keys = arts.select(*keys).distinct()
+    placeholders = priced.join(article_keys, keys, "left_anti").select(
+        *keys, "Value", *_null_articles(),
         F.lit(0.0).cast("float").alias("Sentiment"),
         F.lit(0).alias("Record_Count"),
     )
-    return matched.select(*FACT_COLUMNS).unionByName(placeholders.select(*FACT_COLUMNS))
+    columns = [*by, *FACT_COLUMNS]
+    return matched.select(*columns).unionByName(placeholders.select(*columns))
 
 
 def build_fact_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickerlens import schemas
 from tickerlens.functions.dates import compact_day, date_micros, iso_date
 from tickerlens.functions.stats import pearson
+from tickerlens.session import stored
 from tickerlens.sources import tables
 from tickerlens.sources.payloads import body_missing, payload_reason, with_news_feed, \
     with_price_series, with_scored_news_feed
@@ -64,15 +65,24 @@ def flatten_prices_job(spark: SparkSession, root: str) -> DataFrame:
     return flatten_prices(tables.price_payloads(spark, root))
 
 
+def judged_prices(payloads: DataFrame) -> DataFrame:
+    """Price responses with their ``series`` in place of the body, and the
+    ``reason`` why a response has none."""
+    reason = payload_reason(body_missing("body"), F.col("parses"),
+                            F.col("series").isNotNull(), "missing_series")
+    return with_price_series(payloads).withColumn("reason", reason).drop("body", "parses")
+
+
 def price_rejects(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     """Price responses without a usable series, with the reason, and symbols
     that have no response at all."""
-    decoded = with_price_series(payloads)
-    reason = payload_reason(body_missing("body"), F.col("parses"),
-                            F.col("series").isNotNull(), "missing_series")
-    bad = decoded.select("payload_id", "symbol", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
-    fetched = payloads.select("symbol").distinct()
+    return unusable_prices(judged_prices(payloads), symbols)
+
+
+def unusable_prices(judged: DataFrame, symbols: DataFrame) -> DataFrame:
+    """``price_rejects`` over responses already decoded."""
+    bad = judged.select("payload_id", "symbol", "reason").where(F.col("reason").isNotNull())
+    fetched = judged.select("symbol").distinct()
     absent = symbols.select("symbol").join(fetched, "symbol", "left_anti").select(
         F.lit(None).cast("bigint").alias("payload_id"), "symbol",
         F.lit("no_response").alias("reason"))
@@ -83,12 +93,21 @@ def price_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return price_rejects(tables.price_payloads(spark, root), tables.tickers(spark, root))
 
 
-def latest_series(payloads: DataFrame) -> DataFrame:
-    """Per symbol, the decoded response with the greatest request time among
-    those holding a series (ties to the greater payload id)."""
-    decoded = with_price_series(payloads).where(F.col("series").isNotNull())
-    w = Window.partitionBy("symbol").orderBy(F.desc("requested_at"), F.desc("payload_id"))
-    return decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def latest_by(decoded: DataFrame, content: str, *keys: str) -> DataFrame:
+    """Per key, the decoded response with the greatest request time among
+    those holding ``content`` (ties to the greater payload id)."""
+    w = Window.partitionBy(*keys).orderBy(F.desc("requested_at"), F.desc("payload_id"))
+    return (decoded.where(F.col(content).isNotNull())
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+
+
+def days_within(judged: DataFrame, from_date: str, to_date: str) -> DataFrame:
+    """Cut each series to the day keys of ``[from_date, to_date)`` before it is
+    stored or shuffled. ISO dates order as text; a response keeps its series,
+    if only an empty one."""
+    lo, hi = (dt.date.fromisoformat(d).isoformat() for d in (from_date, to_date))
+    return judged.withColumn("series", F.map_filter(
+        "series", lambda day, _: (day >= lo) & (day < hi)))
 
 
 def named(df: DataFrame, symbols: DataFrame, symbol_col: str = "Stock") -> DataFrame:
@@ -102,11 +121,13 @@ def latest_prices(payloads: DataFrame, symbols: DataFrame,
                   to_date: str = DEFAULT_PRICE_TO) -> DataFrame:
     """The price table: per symbol the latest full-history response,
     flattened, named and limited to ``from <= Day < to``."""
-    latest = latest_series(payloads).withColumnRenamed("symbol", "Stock")
-    rows = explode_series(latest, "Stock")
-    lo, hi = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
-    rows = rows.where((F.col("Day") >= F.lit(lo)) & (F.col("Day") < F.lit(hi)))
-    return named(rows, symbols).select(*schemas.PRICE_COLUMNS)
+    return price_table(days_within(with_price_series(payloads), from_date, to_date), symbols)
+
+
+def price_table(decoded: DataFrame, symbols: DataFrame) -> DataFrame:
+    """All days of each symbol's latest series, named from the symbol table."""
+    latest = latest_by(decoded, "series", "symbol").withColumnRenamed("symbol", "Stock")
+    return named(explode_series(latest, "Stock"), symbols).select(*schemas.PRICE_COLUMNS)
 
 
 def latest_prices_job(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +136,10 @@ def latest_prices_job(spark: SparkSession, root: str) -> DataFrame:
 
 def price_revisions(payloads: DataFrame) -> DataFrame:
     """Days whose adjusted close changed between consecutive usable fetches of
-    a symbol's history (earlier and later by request time)."""
-    decoded = with_price_series(payloads).where(F.col("series").isNotNull())
+    a symbol's history (earlier and later by request time). The parsed series
+    are stored once, as both sides of the comparison read them."""
+    decoded = stored(with_price_series(payloads).where(F.col("series").isNotNull())
+                     .select("symbol", "payload_id", "requested_at", "series"), "price-series")
     w = Window.partitionBy("symbol").orderBy("requested_at", "payload_id")
     pairs = (decoded.select("symbol", "payload_id", "requested_at")
              .withColumn("old_payload_id", F.lag("payload_id").over(w))
@@ -185,6 +208,14 @@ def flatten_articles_job(spark: SparkSession, root: str) -> DataFrame:
     return flatten_articles(tables.news_payloads(spark, root))
 
 
+def judged_news(payloads: DataFrame) -> DataFrame:
+    """News responses with their ``feed`` in place of the body, and the
+    ``reason`` why a response has none."""
+    reason = payload_reason(body_missing("body"), F.col("parses"),
+                            F.col("feed").isNotNull(), "missing_feed")
+    return with_news_feed(payloads).withColumn("reason", reason).drop("body", "parses")
+
+
 def news_rejects(payloads: DataFrame) -> DataFrame:
     """Unusable news responses (item_pos NULL) and unusable feed items
     (reason 'bad_item'), so every item lands in the articles or here.
@@ -192,9 +223,12 @@ def news_rejects(payloads: DataFrame) -> DataFrame:
     One pass per response: its rejects are built as an array (the
     response's own reason, or the positions of its bad items) and exploded.
     """
-    decoded = with_news_feed(payloads)
-    reason = payload_reason(body_missing("body"), F.col("parses"),
-                            F.col("feed").isNotNull(), "missing_feed")
+    return unusable_news(judged_news(payloads))
+
+
+def unusable_news(judged: DataFrame) -> DataFrame:
+    """``news_rejects`` over responses already decoded."""
+    reason = F.col("reason")
     bad_items = F.filter(
         F.transform("feed", lambda item, pos: F.struct(
             pos.cast("int").alias("item_pos"), F.lit("bad_item").alias("reason"),
@@ -203,8 +237,8 @@ def news_rejects(payloads: DataFrame) -> DataFrame:
     whole = F.array(F.struct(F.lit(None).cast("int").alias("item_pos"), reason.alias("reason"),
                              F.lit(True).alias("bad")))
     rejects = F.when(reason.isNotNull(), whole).otherwise(bad_items)
-    return decoded.select("payload_id", "symbol", "week_start",
-                          F.explode(rejects).alias("r")).select(
+    return judged.select("payload_id", "symbol", "week_start",
+                         F.explode(rejects).alias("r")).select(
         "payload_id", "symbol", "week_start", "r.item_pos", "r.reason")
 
 
@@ -212,13 +246,12 @@ def news_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return news_rejects(tables.news_payloads(spark, root))
 
 
-def latest_feeds(payloads: DataFrame) -> DataFrame:
-    """Per symbol and week, the decoded response with the greatest request
-    time among those holding a feed (ties to the greater payload id)."""
-    decoded = with_news_feed(payloads).where(F.col("feed").isNotNull())
-    w = (Window.partitionBy("symbol", "week_start")
-         .orderBy(F.desc("requested_at"), F.desc("payload_id")))
-    return decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def feed_articles(decoded: DataFrame, symbols: DataFrame, *keep: str) -> DataFrame:
+    """The usable items of decoded feeds as article rows, named from the
+    symbol table."""
+    items = feed_items(decoded.withColumnRenamed("symbol", "Stock"), "Stock", *keep)
+    rows = items.where(F.col("Day").isNotNull()).select("Stock", *keep, *article_columns(items))
+    return named(rows, symbols).select(*keep, *schemas.ARTICLE_COLUMNS)
 
 
 def news_coverage(payloads: DataFrame, limit: int = 200) -> DataFrame:
@@ -250,11 +283,7 @@ def ticker_score_gap(payloads: DataFrame) -> DataFrame:
     shuffle; items shrink to distinct rows map-side before the per-symbol
     aggregation, so a busy symbol's full batches add no hot task.
     """
-    decoded = with_scored_news_feed(payloads).where(F.col("feed").isNotNull()).select(
-        "payload_id", "symbol", "week_start", "requested_at", "feed")
-    w = (Window.partitionBy("symbol", "week_start")
-         .orderBy(F.desc("requested_at"), F.desc("payload_id")))
-    latest = decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    latest = latest_by(with_scored_news_feed(payloads), "feed", "symbol", "week_start")
     items = latest.select("symbol", F.explode("feed").alias("item"))
     own = F.filter("item.ticker_sentiment", lambda t: t["ticker"] == F.col("symbol"))
     scored = items.select(

@@ -131,14 +131,18 @@ FROM v WINDOW w AS (PARTITION BY Stock ORDER BY "Day")
 
 def price_gaps(prices: DataFrame) -> DataFrame:
     """Weekdays without a valid price inside each symbol's priced range, with
-    how many symbols whose range covers that date lack it too."""
-    valid = latest_valid_prices(prices).select("Stock", "Day")
-    ranges = valid.groupBy("Stock").agg(F.min("Day").alias("lo"), F.max("Day").alias("hi"))
-    calendar = (ranges.select("Stock", F.explode(F.sequence("lo", "hi")).alias("Day"))
-                .where(is_weekday("Day")))
-    gaps = calendar.join(valid, ["Stock", "Day"], "left_anti")
-    per_day = gaps.groupBy("Day").agg(F.count(F.lit(1)).alias("n_symbols_missing"))
-    return gaps.join(per_day, "Day").select("Stock", "Day", "n_symbols_missing")
+    how many symbols whose range covers that date lack it too. The gaps are the
+    days between a valid day and the symbol's next one, so the staged rows
+    are read once; a day's window holds at most one row per symbol."""
+    valid = prices.where(valid_price("Value")).select("Stock", "Day").distinct()
+    following = F.lead("Day").over(Window.partitionBy("Stock").orderBy("Day"))
+    gaps = (valid.withColumn("following", following)
+            .where(F.datediff("following", "Day") > 1)
+            .select("Stock", F.explode(F.sequence(F.date_add("Day", 1),
+                                                  F.date_sub("following", 1))).alias("Day"))
+            .where(is_weekday("Day")))
+    missing = F.count(F.lit(1)).over(Window.partitionBy("Day"))
+    return gaps.select("Stock", "Day", missing.alias("n_symbols_missing"))
 
 
 def price_gaps_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Backfill a full year week by week within the market-data API's quotas,
 resuming where a stopped backfill left off.
 
-The plan lists what is still to do, and nothing that is already done:
+``complete_warehouse`` loads what has landed and the warehouse still lacks, day by
+day, so a partly loaded week gets only its missing days and a second run adds
+nothing. ``backfill_year`` does so for one year and returns what it loaded and
+what is still to be fetched:
 
 * ``fetch_prices``: a symbol without a usable full-history response that
   reaches the year's last full week;
 * ``fetch_news``: a symbol and week (Monday starts) without a landed
   response holding a feed, from any run;
-* ``load``: a symbol and week whose news has landed but whose articles are
-  not in the warehouse yet.
+* ``load``: a symbol and week of which this run loaded at least one day.
 
 Fetches are numbered in request order (prices, then news week by week) and
 given a quota slot: ``per_minute`` requests per minute and ``per_day`` per
@@ -26,9 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.dates import batch_key, compact_midnight, week_monday
-from tickerlens.operators.batches import landed_batches
-from tickerlens.operators.ingest import decode_price_payloads
-from tickerlens.sources import tables
+from tickerlens.functions.stats import valid_price
+from tickerlens.operators.fact import build_fact
+from tickerlens.operators.ingest import explode_series, feed_articles, latest_by, named
+from tickerlens.session import stored
+from tickerlens.sources import tables, warehouse
+from tickerlens.sources.payloads import with_news_feed, with_price_series
 
 PER_MINUTE = 5
 PER_DAY = 500
@@ -62,50 +67,78 @@ def _numbered(requests: DataFrame, spark: SparkSession, buckets: int) -> DataFra
             .drop("bucket", "offset"))
 
 
-def backfill_plan(spark: SparkSession, symbols: DataFrame, price_payloads: DataFrame,
-                  news_payloads: DataFrame, fact: DataFrame, year: int,
-                  per_minute: int = PER_MINUTE, per_day: int = PER_DAY,
-                  buckets: int = 64) -> DataFrame:
+def decoded_series(price_payloads: DataFrame) -> DataFrame:
+    """Each symbol's latest daily series, stored without its response body."""
+    return stored(latest_by(with_price_series(price_payloads), "series", "symbol")
+                  .select("symbol", "series"), "price-series")
+
+
+def decoded_feeds(news_payloads: DataFrame) -> DataFrame:
+    """The latest feed of each symbol and week, stored without its response body."""
+    return stored(latest_by(with_news_feed(news_payloads), "feed", "symbol", "week_start")
+                  .select("symbol", "week_start", "feed"), "news-feeds")
+
+
+def load_missing_days(series: DataFrame, feeds: DataFrame, symbols: DataFrame, fact: DataFrame,
+                      target: str, partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+    """Append to the warehouse at ``target`` the fact rows of every priced day that a
+    feed covers (five days from its week's start, articles or not) and of which
+    ``fact`` has no row for the stock. Returns the rows appended."""
+    window = F.sequence("week_start", F.date_add("week_start", 4))
+    covered = feeds.select(F.col("symbol").alias("Stock"), F.explode(window).alias("Day")).distinct()
+    missing = covered.join(fact.select("Stock", "Day").distinct(), ["Stock", "Day"], "left_anti")
+    prices = explode_series(series.withColumnRenamed("symbol", "Stock"), "Stock").where(
+        valid_price("Value")).join(missing, ["Stock", "Day"], "left_semi")
+    rows = stored(build_fact(named(prices, symbols), feed_articles(feeds, symbols)), "fact-rows")
+    warehouse.append_fact(rows, target, partitions=partitions)
+    return rows
+
+
+def complete_warehouse(spark: SparkSession, price_payloads: DataFrame, news_payloads: DataFrame,
+                       symbols: DataFrame, target: str,
+                       partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+    """Finish an interrupted backfill: load every covered day that the warehouse at
+    ``target`` lacks. Run again at once, it returns no rows."""
+    return load_missing_days(decoded_series(price_payloads), decoded_feeds(news_payloads),
+                             symbols, warehouse.read_fact(spark, target), target, partitions)
+
+
+def backfill_year(spark: SparkSession, symbols: DataFrame, price_payloads: DataFrame,
+                  news_payloads: DataFrame, target: str, year: int,
+                  per_minute: int = PER_MINUTE, per_day: int = PER_DAY, buckets: int = 64,
+                  partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+    """Load the year's landed weeks into the warehouse at ``target`` and return one
+    row per symbol and week loaded, and one per request still to be made. Only news
+    filed under the year's weeks and warehouse rows of their days are read."""
     weeks = year_weeks(year)
-    full = [w for w in weeks if (w + dt.timedelta(days=4)).year == year]
-    last_week = full[-1]
-    week_index = {w: i for i, w in enumerate(weeks)}
+    first, last = weeks[0], weeks[-1] + dt.timedelta(days=4)
+    last_full = max(w for w in weeks if (w + dt.timedelta(days=4)).year == year)
     names = symbols.select("symbol")
+    series = decoded_series(price_payloads)
+    feeds = decoded_feeds(news_payloads.where(F.col("week_start").isin(weeks)))
+    days = warehouse.read_fact(spark, target).where(F.col("Day").between(first, last))
+    loaded = load_missing_days(series, feeds, symbols, days, target, partitions)
 
-    priced = (decode_price_payloads(price_payloads)
-              .where(F.col("has_series") & (F.col("last_day") >= F.lit(last_week)))
+    priced = (explode_series(series, "symbol").where(F.col("Day") >= F.lit(last_full))
               .select("symbol").distinct())
     fetch_prices = names.join(priced, "symbol", "left_anti").select(
         F.lit("fetch_prices").alias("action"), "symbol",
         F.lit(None).cast("date").alias("week_start"), F.lit(0).alias("group"))
 
-    batches = names.select("symbol", F.explode(F.array(*[F.lit(w) for w in weeks]))
-                           .alias("week_start"))
-    landed = (landed_batches(news_payloads).where("usable")
-              .select("symbol", "week_start").distinct())
-    group = F.element_at(F.create_map(*itertools.chain.from_iterable(
-        (F.lit(w), F.lit(i + 1)) for w, i in week_index.items())), F.col("week_start"))
-    fetch_news = batches.join(landed, ["symbol", "week_start"], "left_anti").select(
-        F.lit("fetch_news").alias("action"), "symbol", "week_start", group.alias("group"))
-
-    loaded = (fact.where((F.col("Record_Count") > 0) & (F.dayofweek("Day").between(2, 6)))
-              .select(F.col("Stock").alias("symbol"), week_monday("Day").alias("week_start"))
-              .distinct())
-    load = (batches.join(landed, ["symbol", "week_start"], "left_semi")
-            .join(loaded, ["symbol", "week_start"], "left_anti")
-            .select(F.lit("load").alias("action"), "symbol", "week_start"))
-
-    fetches = _numbered(fetch_prices.unionByName(fetch_news), spark, buckets)
-    fetches = fetches.select(
+    group = (F.datediff("week_start", F.lit(first)) / 7).cast("int") + 1
+    fetch_news = (names.select("symbol", F.explode(F.array(*[F.lit(w) for w in weeks]))
+                               .alias("week_start"))
+                  .join(feeds, ["symbol", "week_start"], "left_anti")
+                  .select(F.lit("fetch_news").alias("action"), "symbol", "week_start",
+                          group.alias("group")))
+    requests = stored(fetch_prices.unionByName(fetch_news), "requests")
+    fetches = _numbered(requests, spark, buckets).select(
         "action", "symbol", "week_start", "seq",
         F.floor(F.col("seq") / per_day).cast("int").alias("quota_day"),
         F.floor((F.col("seq") % per_day) / per_minute).cast("int").alias("quota_minute"))
-    loads = load.select("action", "symbol", "week_start",
-                        F.lit(None).cast("bigint").alias("seq"),
-                        F.lit(None).cast("int").alias("quota_day"),
-                        F.lit(None).cast("int").alias("quota_minute"))
-    plan = fetches.unionByName(loads)
-    return plan.select(
+    loads = loaded.select(F.lit("load").alias("action"), F.col("Stock").alias("symbol"),
+                          week_monday("Day").alias("week_start")).distinct()
+    return fetches.unionByName(loads, allowMissingColumns=True).select(
         "action", "symbol", "week_start",
         F.when(F.col("week_start").isNotNull(), batch_key("symbol", "week_start"))
         .alias("batch_key"),
@@ -114,7 +147,8 @@ def backfill_plan(spark: SparkSession, symbols: DataFrame, price_payloads: DataF
         "seq", "quota_day", "quota_minute")
 
 
-def backfill_year_job(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    return backfill_plan(spark, tables.tickers(spark, root), tables.price_payloads(spark, root),
-                         tables.news_payloads(spark, root), tables.fact_history(spark, root),
-                         year)
+def backfill_year_job(spark: SparkSession, root: str, target: str, year: int = 2024,
+                      partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+    """Backfills the warehouse at ``target`` from the responses under ``root``."""
+    return backfill_year(spark, tables.tickers(spark, root), tables.price_payloads(spark, root),
+                         tables.news_payloads(spark, root), target, year, partitions=partitions)

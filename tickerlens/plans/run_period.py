@@ -1,10 +1,12 @@
-"""One period end to end: raw responses to fact rows in the warehouse.
+"""Raw responses to fact rows in the warehouse, for one period or for every
+recorded run.
 
 Prices come from each symbol's latest full-history response; news from the
 latest response with a feed of each symbol and week of the period. Both are
 named from the symbol table, joined into fact rows and appended to the
 warehouse. Unusable responses and feed items go to reject tables, and the
-flattened prices and articles can be staged as CSV for the record.
+flattened prices and articles can be staged as CSV for the record. Responses are
+decoded once and stored without their bodies; rejects and rows both come from that.
 """
 
 from __future__ import annotations
@@ -15,19 +17,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens import schemas
+from tickerlens.functions.dates import week_starts
+from tickerlens.operators.batches import parsed_runs
 from tickerlens.operators.fact import build_fact
 from tickerlens.operators.ingest import (
-    article_columns,
-    feed_items,
-    latest_feeds,
+    days_within,
+    explode_series,
+    feed_articles,
+    judged_news,
+    judged_prices,
+    latest_by,
     latest_prices,
     named,
-    news_rejects,
-    price_rejects,
+    price_table,
+    unusable_news,
+    unusable_prices,
 )
 from tickerlens.operators.staged import DEFAULT_FROM, DEFAULT_TO
-from tickerlens.session import new_work_dir
+from tickerlens.session import new_work_dir, stored
 from tickerlens.sources import staging, tables, warehouse
 
 
@@ -47,61 +54,101 @@ def period_news(news_payloads: DataFrame, from_date: str, to_date: str) -> DataF
     return news_payloads.where(F.col("week_start").isin(period_weeks(from_date, to_date)))
 
 
-def period_prices(price_payloads: DataFrame, symbols: DataFrame, from_date: str,
-                  to_date: str) -> DataFrame:
-    """Per symbol, the latest response with a series, one row per day of the
-    period, named from the symbol table."""
-    return latest_prices(price_payloads, symbols, from_date, to_date)
+def period_articles(judged: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per symbol and week, the items of the latest response with a feed whose
+    publish time starts with a valid date, named from the symbol table."""
+    return feed_articles(latest_by(judged, "feed", "symbol", "week_start"), symbols)
 
 
-def period_articles(news_payloads: DataFrame, symbols: DataFrame, from_date: str,
-                    to_date: str) -> DataFrame:
-    """Per symbol and week of the period, the items of the latest response
-    with a feed whose publish time starts with a valid date, named from the
-    symbol table."""
-    latest = latest_feeds(period_news(news_payloads, from_date, to_date))
-    items = feed_items(latest.withColumnRenamed("symbol", "Stock"), "Stock")
-    rows = items.where(F.col("Day").isNotNull()).select("Stock", *article_columns(items))
-    return named(rows, symbols).select(*schemas.ARTICLE_COLUMNS)
+def chosen_symbols(symbols: DataFrame, names: str | None) -> DataFrame:
+    """The symbol table, or its rows for a comma-separated list of symbols."""
+    return symbols if names is None else symbols.where(F.col("symbol").isin(names.split(",")))
+
+
+def write_rejects(prices: DataFrame, news: DataFrame, symbols: DataFrame, rejects: str) -> None:
+    """Append the unusable responses and feed items, with reasons, to the tables
+    ``price_rejects`` and ``news_rejects`` under ``rejects``."""
+    unusable_prices(prices, symbols).write.mode("append").parquet(
+        os.path.join(rejects, "price_rejects"))
+    unusable_news(news).write.mode("append").parquet(os.path.join(rejects, "news_rejects"))
 
 
 def run_period(spark: SparkSession, price_payloads: DataFrame, news_payloads: DataFrame,
                symbols: DataFrame, target: str, rejects: str,
                from_date: str = DEFAULT_FROM, to_date: str = DEFAULT_TO,
-               lake: str | None = None) -> DataFrame:
+               lake: str | None = None, partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
     """Run one period: write the price and news reject tables under
     ``rejects``, optionally stage prices and articles as CSV under ``lake``,
     append the fact rows to the warehouse at ``target`` and return them."""
-    price_rejects(price_payloads, symbols).write.mode("append").parquet(
-        os.path.join(rejects, "price_rejects"))
-    news_rejects(period_news(news_payloads, from_date, to_date)).write.mode("append").parquet(
-        os.path.join(rejects, "news_rejects"))
-    prices = period_prices(price_payloads, symbols, from_date, to_date)
-    articles = period_articles(news_payloads, symbols, from_date, to_date)
+    judged = stored(days_within(judged_prices(price_payloads), from_date, to_date), "prices")
+    news = stored(judged_news(period_news(news_payloads, from_date, to_date)), "news")
+    write_rejects(judged, news, symbols, rejects)
+    prices, articles = price_table(judged, symbols), period_articles(news, symbols)
     if lake:
         prices = staging.read_staged_prices(
             spark, staging.stage_prices(prices, lake, from_date, to_date))
         articles = staging.read_staged_articles(
             spark, staging.stage_articles(articles, lake, from_date, to_date))
-    fact = build_fact(prices, articles)
-    warehouse.append_fact(fact, target)
+    fact = stored(build_fact(prices, articles), "fact-rows")
+    warehouse.append_fact(fact, target, partitions=partitions)
     return fact
 
 
-def run_period_job(spark: SparkSession, root: str) -> DataFrame:
-    """Runs the default period for all known symbols into a new warehouse
-    folder under the shared folder."""
+def run_period_job(spark: SparkSession, root: str, from_date: str = DEFAULT_FROM,
+                   to_date: str = DEFAULT_TO, symbols: str | None = None,
+                   target: str | None = None) -> DataFrame:
+    """Runs a period for all known symbols, or those of a comma-separated list,
+    into the warehouse folder ``target``, by default a new one under the
+    shared folder. Rejects go to a new folder there."""
     work = new_work_dir(spark, "run-period")
-    return run_period(spark, tables.price_payloads(spark, root), tables.news_payloads(spark, root),
-                      tables.tickers(spark, root), os.path.join(work, "fact_history"),
-                      os.path.join(work, "rejects"))
+    prices, news = tables.price_payloads(spark, root), tables.news_payloads(spark, root)
+    if symbols is not None:
+        prices, news = chosen_symbols(prices, symbols), chosen_symbols(news, symbols)
+    return run_period(spark, prices, news, chosen_symbols(tables.tickers(spark, root), symbols),
+                      target or os.path.join(work, "fact_history"),
+                      os.path.join(work, "rejects"), from_date, to_date)
+
+
+def load_runs(runs: DataFrame, symbols: DataFrame, price_payloads: DataFrame,
+              news_payloads: DataFrame, target: str, rejects: str,
+              partitions: tuple[str, ...] = ()) -> DataFrame:
+    """Load every recorded run with its own period and symbols: append its fact
+    rows to the warehouse at ``target`` and return them with their ``run_id``.
+
+    Runs whose dates do not parse and symbols that the symbol table lacks are
+    left out. Prices come from a symbol's latest series, cut to the run's period;
+    articles from the latest feed of each of the run's own batches. Overlapping
+    runs each append their rows. Unusable responses and items are reported
+    under ``rejects``.
+    """
+    judged = stored(judged_prices(price_payloads), "prices")
+    news = stored(judged_news(news_payloads), "news")
+    write_rejects(judged, news, symbols, rejects)
+
+    asked = (parsed_runs(runs)
+             .select("run_id", "from_day", "to_day",
+                     F.explode(F.array_distinct("symbols")).alias("Stock"))
+             .join(symbols.select(F.col("symbol").alias("Stock")), "Stock", "left_semi"))
+    series = explode_series(latest_by(judged, "series", "symbol")
+                            .withColumnRenamed("symbol", "Stock"), "Stock")
+    prices = series.join(asked, "Stock").where(
+        (F.col("Day") >= F.col("from_day")) & (F.col("Day") < F.col("to_day")))
+
+    batches = asked.select("run_id", F.col("Stock").alias("symbol"),
+                           F.explode(week_starts("from_day", "to_day")).alias("week_start"))
+    batch = ["run_id", "symbol", "week_start"]
+    feeds = latest_by(news, "feed", *batch).join(batches, batch, "left_semi")
+    fact = stored(build_fact(named(prices, symbols), feed_articles(feeds, symbols, "run_id"),
+                             "run_id"), "fact-rows")
+    warehouse.append_fact(fact, target, partitions=partitions)
+    return fact
 
 
 def stage_price_csv(spark: SparkSession, root: str, lake: str,
                     from_date: str = DEFAULT_FROM, to_date: str = DEFAULT_TO) -> DataFrame:
     """Stage the period's flattened prices as ``stocks_df_<from>_<to>.csv``
     under ``lake`` (replacing an earlier staging) and read them back."""
-    prices = period_prices(tables.price_payloads(spark, root), tables.tickers(spark, root),
+    prices = latest_prices(tables.price_payloads(spark, root), tables.tickers(spark, root),
                            from_date, to_date)
     return staging.read_staged_prices(
         spark, staging.stage_prices(prices, lake, from_date, to_date))
@@ -116,8 +163,8 @@ def stage_article_csv(spark: SparkSession, root: str, lake: str,
     """Stage the period's flattened articles as
     ``stocks_sentiment_df_<from>_<to>.csv`` under ``lake`` and read them
     back."""
-    articles = period_articles(tables.news_payloads(spark, root), tables.tickers(spark, root),
-                               from_date, to_date)
+    news = period_news(tables.news_payloads(spark, root), from_date, to_date)
+    articles = period_articles(judged_news(news), tables.tickers(spark, root))
     return staging.read_staged_articles(
         spark, staging.stage_articles(articles, lake, from_date, to_date))
 

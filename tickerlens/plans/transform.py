@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerlens.operators.fact import build_fact
 from tickerlens.operators.staged import DEFAULT_FROM, DEFAULT_TO, in_period, \
     quarantine_price_rows
-from tickerlens.session import new_work_dir
+from tickerlens.session import new_work_dir, stored
 from tickerlens.sources import tables, warehouse
 from tickerlens.sources.staging import article_file_name, price_file_name
 
@@ -33,21 +33,23 @@ def staged_period(spark: SparkSession, root: str, from_date: str,
 
 
 def load_staged_period(spark: SparkSession, root: str, target: str,
-                       from_date: str = DEFAULT_FROM, to_date: str = DEFAULT_TO) -> DataFrame:
+                       from_date: str = DEFAULT_FROM, to_date: str = DEFAULT_TO,
+                       partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
     """Build the period's fact rows from its staged files and append them to
     the warehouse at ``target``. Returns the rows appended; a failed write
     raises."""
     prices, articles = staged_period(spark, root, from_date, to_date)
-    fact = build_fact(prices, articles)
-    warehouse.append_fact(fact, target)
+    fact = stored(build_fact(prices, articles), "fact-rows")
+    warehouse.append_fact(fact, target, partitions=partitions)
     return fact
 
 
-def load_staged_period_job(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the default period into a new warehouse folder under the shared
-    folder."""
-    target = os.path.join(new_work_dir(spark, "warehouse"), "fact_history")
-    return load_staged_period(spark, root, target)
+def load_staged_period_job(spark: SparkSession, root: str, from_date: str = DEFAULT_FROM,
+                           to_date: str = DEFAULT_TO, target: str | None = None) -> DataFrame:
+    """Loads a period into the warehouse folder ``target``, by default a new one
+    under the shared folder."""
+    target = target or os.path.join(new_work_dir(spark, "warehouse"), "fact_history")
+    return load_staged_period(spark, root, target, from_date, to_date)
 
 
 def reload_period(spark: SparkSession, root: str, target: str,

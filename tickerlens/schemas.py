@@ -89,6 +89,7 @@ NEWS_PAYLOAD = StructType([StructField("feed", ArrayType(FEED_ITEM))])
 TICKER_SCORE = StructType([
     StructField("ticker", StringType()),
     StructField("ticker_sentiment_score", StringType()),
+    StructField("relevance_score", StringType()),
 ])
 SCORED_FEED_ITEM = StructType(FEED_ITEM.fields + [
     StructField("ticker_sentiment", ArrayType(TICKER_SCORE)),
