@@ -46,10 +46,9 @@ STREAM_ARTICLES = StructType([
 ])
 
 
-def batch_articles(responses: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Article rows of one batch of responses; the name is NULL for a symbol
-    the symbol table does not know."""
-    decoded = with_news_feed(responses).where(F.col("feed").isNotNull())
+def batch_articles(decoded: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Article rows of one batch of decoded responses; the name is NULL for a
+    symbol the symbol table does not know."""
     items = feed_items(decoded.withColumnRenamed("symbol", "Stock"), "payload_id", "Stock")
     rows = items.where(F.col("Day").isNotNull()).select(
         "payload_id", "item_pos", "Stock", *article_columns(items))
@@ -57,9 +56,8 @@ def batch_articles(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(names, "Stock", "left").select(*ARTICLE_COLUMNS)
 
 
-def batch_quarantine(responses: DataFrame) -> DataFrame:
-    """Responses of one batch without a usable feed, with the reason."""
-    decoded = with_news_feed(responses)
+def batch_quarantine(decoded: DataFrame) -> DataFrame:
+    """Decoded responses of one batch without a usable feed, with the reason."""
     reason = payload_reason(body_missing("body"), F.col("parses"),
                             F.col("feed").isNotNull(), "missing_feed")
     return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(
@@ -77,8 +75,12 @@ def start_news_ingest(spark: SparkSession, landing: str, schema: StructType, sym
     stream = reader.parquet(landing)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_articles(batch, symbols), articles, batch_id)
-        write_batch(batch_quarantine(batch), quarantine, batch_id)
+        decoded = with_news_feed(batch).persist()
+        try:
+            write_batch(batch_articles(decoded, symbols), articles, batch_id)
+            write_batch(batch_quarantine(decoded), quarantine, batch_id)
+        finally:
+            decoded.unpersist()
 
     return run_stream(stream, process, checkpoint, available_now=available_now,
                       processing_time=processing_time)
