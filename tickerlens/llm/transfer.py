@@ -1,0 +1,16 @@
+"""How much text travels to Python at once."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SIZE = "8m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of ``BATCH_SIZE`` from now on, unless the
+    session has a size of its own. By default a batch has 64 MB, which executors
+    hold several times over: in Spark, in Arrow and as Python strings."""
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, BATCH_SIZE)
