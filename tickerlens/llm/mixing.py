@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.features import SIZE, WORDS, Rows, batches, slices, text_features
 from tickerlens.llm.transfer import bound_batches
-from tickerlens.session import shared_dir
+from tickerlens.session import stored
 
 TRAINING_ROWS = 12_000
 SEEN_IN = 20
@@ -101,9 +101,10 @@ def fit_rates(members: DataFrame, weights: dict[str, float], most: float = 1.0)
     domain tokens and targets; ``rate`` turns them into a document's rate.
 
     Rates start at 1 and stay between 0 and ``most``. The mix is as large as the
-    domain of the largest weight allows; others that fall short are used whole. Each step is one aggregation over all documents; it is
-    scaled by the domains' overlap, so a few steps settle it. They end when the
-    targets are met or a step no longer brings the totals nearer to them.
+    domain of the largest weight allows; others that fall short are used whole.
+    Each step is one aggregation over all documents; it is scaled by the domains'
+    overlap, so a few steps settle it. They end when the targets are met or a step
+    no longer brings the totals nearer to them.
     """
     wanted = np.array(list(weights.values())) / sum(weights.values())
     k = len(wanted)
@@ -152,25 +153,27 @@ def copies(rate_column: str = "rate") -> Column:
 
 
 def mixed_documents(documents: DataFrame, labelled: DataFrame,
-                    weights: dict[str, float] | None = None) -> DataFrame:
-    """Per row ``document`` (its columns as a struct), ``n_tokens``, ``shares`` by
-    domain in the order of ``weights``, ``rate`` and ``copies``. Null and empty
-    texts have no tokens and don't change the mix. Repeated rows count each."""
+                    weights: dict[str, float] | None = None,
+                    kept: list[str] | None = None) -> DataFrame:
+    """Per row ``document`` (the columns ``kept``, by default all, as a struct),
+    ``n_tokens``, ``shares`` by domain in the order of ``weights``, ``rate`` and
+    ``copies``. Null and empty texts have no tokens and don't change the mix.
+    Repeated rows count each. Documents are classified once and written with their
+    shares; the steps towards the targets read only the shares."""
     weights = weights or WEIGHTS
-    shared_dir(documents.sparkSession)
-    judged = documents.select(
-        F.struct(*(documents[name] for name in documents.columns)).alias("document"), "doc_id",
-        membership(documents, labelled, list(weights)).alias("found"))
-    members = judged.select("found.n_tokens", "found.shares").checkpoint()
-    steps = fit_rates(members, weights)
-    return (judged.select("document", "doc_id", "found.n_tokens", "found.shares")
-            .withColumn("rate", rate(steps)).withColumn("copies", copies()))
+    judged = stored(documents.select(
+        F.struct(*(documents[name] for name in kept or documents.columns)).alias("document"),
+        "doc_id", membership(documents, labelled, list(weights)).alias("found"))
+        .select("document", "doc_id", "found.n_tokens", "found.shares"), "mixing")
+    steps = fit_rates(judged, weights)
+    return judged.withColumn("rate", rate(steps)).withColumn("copies", copies())
 
 
 def mixing_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's domain shares, rate and number of copies in the mix."""
     mixed = mixed_documents(spark.read.parquet(f"{root}/documents.parquet"),
-                            domains(spark.read.parquet(f"{root}/labels.parquet")))
+                            domains(spark.read.parquet(f"{root}/labels.parquet")),
+                            kept=["doc_id"])
     return mixed.select("doc_id", "n_tokens", *(
         F.col("shares")[i].alias(name) for i, name in enumerate(WEIGHTS)), "rate", "copies")
 
