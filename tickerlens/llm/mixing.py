@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.features import SIZE, WORDS, Rows, batches, slices, text_features
-from tickerlens.llm.transfer import bound_batches
 from tickerlens.session import stored
 
 TRAINING_ROWS = 12_000
@@ -75,7 +74,6 @@ def membership(documents: DataFrame, labelled: DataFrame, names: list[str],
     Learns from at most ``training_rows`` rows of ``labelled`` (doc_id, domain),
     chosen by a hash of their ids. A domain without such rows is never likely.
     """
-    bound_batches(documents.sparkSession)
     chosen = (labelled.where(F.col("domain").isin(names))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(training_rows))
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

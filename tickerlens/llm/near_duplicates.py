@@ -16,7 +16,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.transfer import bound_batches
 from tickerlens.session import shared_dir
 
 SHINGLE_WORDS = 3
@@ -145,7 +144,6 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
     an id take part, but a group that has none but such rows has a null id.
     """
     shared_dir(documents.sparkSession)
-    bound_batches(documents.sparkSession)
     prints = fingerprints(documents, words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
     # Rows of one document id may hold different texts; such nodes are one for the links.

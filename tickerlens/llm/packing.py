@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.tokens import encoded, tokenizer_json
-from tickerlens.llm.transfer import bound_batches
 from tickerlens.session import shared_dir
 
 CAPACITY = 2048
@@ -34,7 +33,6 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY,
     cut into pieces of that length, of which the first may be shorter. A null
     text counts as empty. Repeated documents each give their own pieces."""
     definition = tokenizer_json(tokenizer)
-    bound_batches(documents.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.features import SIZE, Rows, batches, slices, text_features
-from tickerlens.llm.transfer import bound_batches
 
 RANK = 6
 TRAINING_ROWS = 12_000
@@ -96,7 +95,6 @@ def train(documents: DataFrame, labels: DataFrame,
           training_rows: int = TRAINING_ROWS) -> FactorisationMachine:
     """Learn from at most ``training_rows`` labelled documents, chosen by a hash of
     their ids; held-out rows, null labels and null ids are left aside."""
-    bound_batches(documents.sparkSession)
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .select("doc_id", F.col("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows))
