@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm import chat, mixing, near_duplicates, nearest, packing, perplexity, quality, \
     token_store, top_products, url_filter
+from tickerlens.llm.gated_model import GatedModel, Lanes
 from tickerlens.llm.tokens import encoded, tokenizer_json
 from tickerlens.llm.wavelet import WaveletMatrix
 
@@ -258,3 +259,11 @@ def test_language_model_scores(spark):
             sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in own))
     unseen = [row for row in found[:400] if row.held_out]
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
+
+
+def test_language_model_learns_from_every_word():
+    text = np.arange(400, dtype=np.int32)
+    model = GatedModel.start(np.ones(400), 1.0)
+    before = model.gates.copy()
+    model.train(Lanes.of([text], 399), {})
+    assert (model.gates[:400] != before[:400]).any(axis=1).all()

@@ -145,24 +145,20 @@ class GatedModel:
             found[start:stop].ravel()[there] = logs
         return found
 
-    def train(self, lanes: Lanes, seen: dict[str, np.ndarray], every: int, rate: float = 0.05,
+    def train(self, lanes: Lanes, seen: dict[str, np.ndarray], rate: float = 0.05,
               window: int = WINDOW) -> None:
         """One pass of truncated backpropagation: the state runs through all of the
-        texts, and every ``every``-th window is learned from. ``seen`` sums squared
-        slopes between calls."""
+        texts, and slopes reach back to the start of each window. ``seen`` sums
+        squared slopes between calls."""
         length, width = lanes.word.shape
         hidden = np.zeros((width, HIDDEN), np.float32)
-        for number, start in enumerate(range(0, length, window)):
-            stop = min(length, start + window)
-            learned = number % every == 0
+        for start in range(0, length, window):
             trace = []
-            for t in range(start, stop):
+            for t in range(start, min(length, start + window)):
                 before = hidden * ~lanes.begins[t][:, None]
                 hidden, *gates = self._advance(before, lanes.previous[t])
-                if learned:
-                    trace.append((before, hidden, *gates))
-            if learned and (lanes.word[start:stop] >= 0).any():
-                self._learn(lanes, start, trace, seen, rate)
+                trace.append((before, hidden, *gates))
+            self._learn(lanes, start, trace, seen, rate)
 
     def _learn(self, lanes: Lanes, start: int, trace: list, seen: dict, rate: float) -> None:
         steps, width = len(trace), lanes.word.shape[1]

@@ -25,7 +25,6 @@ from tickerlens.session import new_work_dir
 END = b""
 VOCABULARY = 1_600
 COMMON_WORDS = 250_000
-LEARNED_WINDOWS = 8
 TRAINING_LANES = 64
 GROUPS = 16
 SCORED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
@@ -123,7 +122,7 @@ def train(documents: DataFrame, common: CommonWords) -> GatedModel:
                      for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
                      if not is_held_out(doc_id)]
             if texts:
-                model.train(Lanes.of(texts, held.places[END], TRAINING_LANES), seen, LEARNED_WINDOWS)
+                model.train(Lanes.of(texts, held.places[END], TRAINING_LANES), seen)
                 n_words += sum(map(len, texts))
                 first = first or zlib.crc32(texts[0].tobytes())
         if n_words:
