@@ -267,3 +267,16 @@ def test_language_model_learns_from_every_word():
     before = model.gates.copy()
     model.train(Lanes.of([text], 399), {})
     assert (model.gates[:400] != before[:400]).any(axis=1).all()
+
+
+def test_vocabulary_grows_and_keeps_the_end(spark):
+    counts = spark.createDataFrame([(f"w{i}".encode(), 1000) for i in range(5000)] + [(b"", 1)],
+                                   "word binary, n bigint")
+    common = perplexity.common_words(counts, 5000)
+    assert common.vocabulary == 5001 and common.places[b""] < common.vocabulary
+
+
+def test_language_model_where_ends_are_rare(spark):
+    text = " ".join(f"w{i} w{i}" for i in range(2000))
+    found = perplexity.scored_documents(_documents(spark, [text, text])).collect()
+    assert len(found) == 2 and all(math.isfinite(row.score) for row in found)

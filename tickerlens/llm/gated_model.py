@@ -91,13 +91,15 @@ class GatedModel:
 
     @classmethod
     def start(cls, counts: np.ndarray, others: float, seed: int = 7) -> GatedModel:
-        """From the vocabulary's counts, most frequent first, and the count of all
+        """From the vocabulary's counts, about most frequent first, and the count of all
         other words: before training it predicts just these shares."""
         size, random = len(counts), np.random.default_rng(seed)
-        step = max(1, int(np.ceil(np.sqrt(size))))
-        bounds = np.append(np.arange(0, size, step), size)
+        # Frequent words stand in small classes, which are quick to compute.
+        reach = np.cumsum(np.sqrt(counts + 1.0))
+        ends = np.linspace(0, reach[-1] if size else 0, int(np.ceil(np.sqrt(size) / 2)) + 1)[1:-1]
+        bounds = np.unique([0, *np.searchsorted(reach, ends), size])
         masses = [others + 1, *(counts[a:b].sum() + 1 for a, b in zip(bounds, bounds[1:]))]
-        small = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
+        small = lambda *shape: random.standard_normal(shape, np.float32) * np.float32(0.1)
         return cls(small(size + 1, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN),
                    small(len(bounds), HIDDEN) / 10, np.log(masses).astype(np.float32),
                    small(size, HIDDEN) / 10, np.log(counts + 1.0).astype(np.float32), bounds)
@@ -167,25 +169,27 @@ class GatedModel:
         word = word[there]
         states = np.concatenate([step[1] for step in trace])[there]
         kind, groups = self._by_class(word)
-        slopes = {field.name: np.zeros_like(getattr(self, field.name)) for field in fields(self)
-                  if field.name != "bounds"}
         off = np.exp(_log_shares(states, self.classes, self.class_bias))
         off[kind, np.arange(len(word))] -= 1
         off /= len(word)
-        slopes["classes"], slopes["class_bias"] = off @ states, off.sum(axis=1)
         pull = off.T @ self.classes
+        step = lambda *slope: self._step(seen, rate, *slope)
+        step("classes", slice(None), off @ states)
+        step("class_bias", slice(None), off.sum(axis=1))
         for c, places in groups:
             a, b = self.bounds[c - 1], self.bounds[c]
             off = np.exp(_log_shares(states[places], self.words[a:b], self.word_bias[a:b]))
             off[word[places] - a, np.arange(len(places))] -= 1
             off /= len(word)
-            slopes["words"][a:b], slopes["word_bias"][a:b] = off @ states[places], off.sum(axis=1)
             pull[places] += off.T @ self.words[a:b]
+            step("words", slice(a, b), off @ states[places])
+            step("word_bias", slice(a, b), off.sum(axis=1))
         pulls = np.zeros((steps * width, HIDDEN), np.float32)
         pulls[there] = pull
         pulls = pulls.reshape(steps, width, HIDDEN)
         back, given = np.zeros((width, HIDDEN), np.float32), np.empty(
             (steps, width, 3 * HIDDEN), np.float32)
+        state = np.zeros_like(self.state)
         for t in reversed(range(steps)):
             before, _, keep, reset, fresh, own = trace[t]
             back = back + pulls[t]
@@ -194,17 +198,23 @@ class GatedModel:
             opened = new * own * reset * (1 - reset)
             given[t] = np.concatenate([gate, opened, new], axis=1)
             through = np.concatenate([gate, opened, new * reset], axis=1)
-            slopes["state"] += before.T @ through
+            state += before.T @ through
             back = (back * keep + through @ self.state.T) * ~lanes.begins[start + t][:, None]
         previous = lanes.previous[start:start + steps].ravel()
         order = np.argsort(previous, kind="stable")
         used, first = np.unique(previous[order], return_index=True)
-        slopes["gates"][used] = np.add.reduceat(
-            given.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
-        for name, slope in slopes.items():
-            total = seen.setdefault(name, np.full(slope.shape, 1e-7, np.float32))
-            total += slope ** 2
-            getattr(self, name)[...] -= rate * slope / np.sqrt(total)
+        step("state", slice(None), state)
+        step("gates", used, np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first, axis=0))
+
+    def _step(self, seen: dict, rate: float, name: str, rows: slice | np.ndarray,
+              slope: np.ndarray) -> None:
+        """Move some rows of a weight against their slope; the others have none."""
+        weights = getattr(self, name)
+        if name not in seen:
+            seen[name] = np.full(weights.shape, 1e-7, np.float32)
+        total = seen[name][rows] + slope ** 2
+        seen[name][rows] = total
+        weights[rows] -= rate * slope / np.sqrt(total)
 
     def flat(self) -> np.ndarray:
         """All weights in one row, for averaging."""

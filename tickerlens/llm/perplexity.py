@@ -1,7 +1,7 @@
 """Scoring documents with a language model learned from the corpus itself.
 
 Word counts cover all training texts. The most frequent words form the vocabulary
-of a gated recurrent model; a word outside it has the probability of that group
+of a gated recurrent model, which grows with the corpus; a word outside it has the probability of that group
 times its share of the group's counts, so the model knows every word.
 """
 
@@ -23,10 +23,13 @@ from tickerlens.session import new_work_dir
 
 # The end of a text, counted as a word. No real word is empty.
 END = b""
-VOCABULARY = 1_600
+LEAST_VOCABULARY = 1_600
+VOCABULARY_GROWTH = 8
 COMMON_WORDS = 250_000
 TRAINING_LANES = 64
+LEARNED_TOGETHER = 1_000_000
 GROUPS = 16
+SLICE = 1 << 16
 SCORED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
           "model double, outside bigint, words array<binary>, times array<int>")
 
@@ -67,9 +70,8 @@ def _count_rows(counts: Counter) -> pa.RecordBatch:
 
 @dataclass
 class CommonWords:
-    """The words that tasks hold in memory, most frequent first, with their counts,
-    and totals over all words: tokens, distinct words, and the count left outside
-    the model's vocabulary."""
+    """The words that tasks hold in memory, the end first and then the most frequent,
+    with their counts, and totals over all words: tokens and distinct words."""
 
     places: dict[bytes, int]
     counts: np.ndarray
@@ -78,13 +80,19 @@ class CommonWords:
 
     @property
     def vocabulary(self) -> int:
-        return min(VOCABULARY, len(self.counts))
+        """New words keep coming about as the root of a corpus's length, and so does
+        the number of those met often enough to learn from."""
+        return min(len(self.counts),
+                   max(LEAST_VOCABULARY, int(VOCABULARY_GROWTH * np.sqrt(self.tokens))))
 
     def outside(self) -> float:
         """The smoothed count of all words outside the vocabulary and one unknown word."""
         rest = self.tokens - self.counts[:self.vocabulary].sum()
         return float(rest + self.distinct - self.vocabulary + 1)
 
+    def first_model(self) -> GatedModel:
+        return GatedModel.start(self.counts[:self.vocabulary].astype(float), self.outside())
+
     def ids(self, tokens: list[bytes]) -> np.ndarray:
         """Each word's place; for words not held, the number of those that are."""
         return np.fromiter(map(self.places.get, tokens, [len(self.counts)] * len(tokens)),
@@ -92,31 +100,32 @@ class CommonWords:
 
 
 def common_words(counts: DataFrame, most: int = COMMON_WORDS) -> CommonWords:
-    """All words that occur at least so often that no more than ``most`` do; the
-    bound is the lowest power of two that keeps to it."""
+    """The end, and all words that occur at least so often that no more than ``most``
+    do; the bound is the lowest power of two that keeps to it."""
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(
         F.count("*").alias("words"), F.sum("n").alias("tokens")).orderBy(F.desc("power")).collect()
     held = [row["power"] for row, total in zip(sizes, np.cumsum([row["words"] for row in sizes]))
             if total <= most]
     least = 1 << min(held) if held else 1 << 62
-    found = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(
-        ["n", "word"], ascending=[False, True])
+    is_end = F.col("word") == F.lit(END)
+    found = counts.where((F.col("n") >= least) | is_end).withColumn("is_end", is_end).toArrow(
+        ).to_pandas().sort_values(["is_end", "n", "word"], ascending=[False, False, True])
     return CommonWords({word: i for i, word in enumerate(found["word"])}, found["n"].to_numpy(),
                        sum(row["tokens"] for row in sizes), sum(row["words"] for row in sizes))
 
 
 def train(documents: DataFrame, common: CommonWords) -> GatedModel:
-    """Each partition learns from all its training texts, from the same start; the
-    results are averaged by their number of words, in groups before the driver."""
-    size = common.vocabulary
-    start = GatedModel.start(common.counts[:size].astype(float), common.outside())
+    """Each task learns from all its training texts, from the same start; the results
+    are averaged by their number of words, in groups before all. Small partitions are
+    learned from together, as a model that saw little text has little to add."""
+    size, start = common.vocabulary, common.first_model()
     if not size:
         return start
-    shared = documents.sparkSession.sparkContext.broadcast((common, start))
+    shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, model = shared.value
-        model, seen, n_words, first = model.with_weights(model.flat()), {}, 0, None
+        held = shared.value
+        model, seen, n_words, first = held.first_model(), {}, 0, None
         for batch in batches:
             texts = [np.minimum(held.ids(words(text.as_py())), size)
                      for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
@@ -126,19 +135,23 @@ def train(documents: DataFrame, common: CommonWords) -> GatedModel:
                 n_words += sum(map(len, texts))
                 first = first or zlib.crc32(texts[0].tobytes())
         if n_words:
-            yield pa.RecordBatch.from_pylist([{"team": (first or 0) % GROUPS, "n": n_words,
-                                               "weights": model.flat().tobytes()}])
+            weights = model.flat()
+            for number, at in enumerate(range(0, len(weights), SLICE)):
+                yield pa.RecordBatch.from_pylist([{
+                    "slice": number, "team": (first or 0) % GROUPS, "n": n_words,
+                    "weights": weights[at:at + SLICE].tobytes()}])
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(weights, np.float32) * (n / rows["n"].sum())
                     for weights, n in zip(rows["weights"], rows["n"]))
-        return pd.DataFrame({"team": rows["team"][:1], "n": rows["n"].sum(),
-                             "weights": [total.astype(np.float32).tobytes()]})
-
-    schema = "team bigint, n bigint, weights binary"
-    teams = documents.mapInArrow(learn, schema).groupBy("team").applyInPandas(average, schema)
-    found = average(teams.toPandas().sort_values("team"))
-    return start.with_weights(np.frombuffer(found["weights"].iloc[0], np.float32))
+        return pd.DataFrame({"slice": rows["slice"][:1], "team": rows["team"][:1],
+                             "n": rows["n"].sum(), "weights": [total.astype(np.float32).tobytes()]})
+
+    schema = "slice bigint, team bigint, n bigint, weights binary"
+    found = (documents.coalesce(-(-common.tokens // LEARNED_TOGETHER)).mapInArrow(learn, schema)
+             .groupBy("slice", "team").applyInPandas(average, schema)
+             .groupBy("slice").applyInPandas(average, schema).toPandas().sort_values("slice"))
+    return start.with_weights(np.frombuffer(b"".join(found["weights"]), np.float32))
 
 
 def _scored(documents: DataFrame, common: CommonWords, model: GatedModel) -> DataFrame:
