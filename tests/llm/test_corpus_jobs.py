@@ -236,6 +236,16 @@ def test_mix_keeps_sound_texts(spark):
     assert mixing.mix(sound, labels).count() >= 0.97 * sound.count()
 
 
+def test_labels_without_documents_take_no_room(spark, monkeypatch):
+    learned = []
+    fit = mixing.fit
+    monkeypatch.setattr(mixing, "fit", lambda texts, *rest: learned.append(len(texts)) or
+                        fit(texts, *rest, steps=1))
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("sound").alias("domain"))
+    mixing.membership(_documents(spark, ["some text"] * 20), labels, ["sound"], 20)
+    assert learned == [20]
+
+
 def test_language_model_scores(spark):
     random = np.random.default_rng(9)
     # Each word is followed by one of two others, which counts alone don't show.

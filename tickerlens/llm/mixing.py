@@ -71,10 +71,11 @@ def membership(documents: DataFrame, labelled: DataFrame, names: list[str],
                training_rows: int = TRAINING_ROWS) -> Column:
     """Each text's word count and probability for each of ``names``, as a struct.
 
-    Learns from at most ``training_rows`` rows of ``labelled`` (doc_id, domain),
-    chosen by a hash of their ids. A domain without such rows is never likely.
+    Learns from at most ``training_rows`` rows of ``labelled`` (doc_id, domain) whose
+    documents are there, chosen by a hash of their ids. A domain without such rows is never likely.
     """
     chosen = (labelled.where(F.col("domain").isin(names))
+              .join(documents.select("doc_id"), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(training_rows))
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "text", "domain").toArrow().to_pandas()
