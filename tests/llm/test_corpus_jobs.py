@@ -191,6 +191,15 @@ def test_nearest_neighbours_are_mostly_found(spark):
     assert hits >= 0.9 * 10 * 14
 
 
+def test_nearest_neighbours_of_each_length(spark):
+    vectors = [[1.0, i] for i in range(30)] + [[1.0, 2.0, i] for i in range(12)]
+    rows = spark.createDataFrame([(i, [float(x) for x in vector]) for i, vector in
+                                  enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    found = nearest.nearest(rows, F.col("vec_id").isin(0, 30), 3).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {
+        (start, place, start + place) for start in (0, 30) for place in (1, 2, 3)}
+
+
 def _labelled(spark, count=900):
     """Sound texts, shouting ones and ones with an insult."""
     random = np.random.default_rng(5)

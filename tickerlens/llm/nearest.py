@@ -8,6 +8,7 @@ walk the graph greedily towards the vectors nearest to them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -175,16 +176,22 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = K) -> DataFrame:
     ``query_id``, ``rank`` from 1, ``vec_id``, ``score`` (the distance).
 
     Null and zero vectors, and those with null or non-finite components, take no
-    part. All vectors must have the length most of them have; others are left out.
-    Equal vectors are one node of the graph, so copies don't crowd out neighbours.
+    part. Vectors are compared with those of their own length, each length having
+    its own graph. Equal vectors are one node of the graph, so copies don't crowd out neighbours.
     """
     shared_dir(embeddings.sparkSession)
     rows = embeddings.where(usable() & F.exists("embedding", lambda x: x != 0)
                             & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<float>").alias("vector"))
-    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(
-        F.desc("count"), "size").first()
-    rows = rows.where(F.size("vector") == (common["size"] if common else 0))
+    sizes = sorted(row["size"] for row in rows.select(F.size("vector").alias("size"))
+                   .distinct().collect())
+    found = [_nearest_alike(rows.where(F.size("vector") == size), queries, k)
+             for size in sizes or [0]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_alike(rows: DataFrame, queries: Column, k: int) -> DataFrame:
+    """``nearest`` among usable vectors of one length: ``vec_id`` and ``vector``."""
     nodes = rows.groupBy("vector").agg(F.min("vec_id").alias("node")).checkpoint()
     members = rows.join(nodes, "vector").select("vec_id", "node", "vector").distinct()
     # No query needs more than k others among equal vectors, ties going to small ids.
