@@ -11,10 +11,11 @@ from tests.helpers import assert_rows_equal, data_root, duck_rows, spark_rows
 from tickerlens import __main__ as command_line
 from tickerlens import schemas
 from tickerlens.operators import signals
-from tickerlens.plans import backfill, run_period
-from tickerlens.sources import tables, warehouse
+from tickerlens.plans import backfill, run_period, transform
+from tickerlens.sources import ledger, tables, warehouse
 
 MONDAY = dt.date(2024, 1, 8)
+FACT = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.FACT)
 
 
 def day(n):
@@ -166,3 +167,64 @@ def test_scores_weighted_by_relevance(spark):
     row = signals.measure_correlations(days).first()
     assert row.n_pairs == 3
     assert row.r_avg == pytest.approx(1) and row.r_weighted == pytest.approx(-1)
+
+
+@pytest.mark.parametrize("partitions", [(), ("Day",), ("Stock", "Day")])
+def test_default_loads_keep_the_layout_and_rows_of_a_warehouse(spark, scratch, partitions):
+    root, target = data_root("sf0.001"), os.path.join(scratch, "fact")
+    old = tables.fact_history(spark, root)
+    warehouse.append_fact(old, target, partitions=partitions)
+    added = transform.load_staged_period_job(spark, root, target=target).count()
+    added += run_period.run_period_job(spark, root, target=target).count()
+    command_line.main(["run_period.load_runs_job", root, os.path.join(scratch, "out"), "--target", target])
+    added += spark.read.parquet(os.path.join(scratch, "out")).count()
+    assert added > 0 and warehouse.layout(spark, target) == partitions
+    assert warehouse.read_fact(spark, target).count() == old.count() + added
+
+
+def test_a_warehouse_never_mixes_layouts(spark, scratch):
+    row = spark.createDataFrame([placeholder(5, "AAA", "Alpha", 9.0)], schemas.FACT)
+    flat, by_day = os.path.join(scratch, "flat"), os.path.join(scratch, "by_day")
+    warehouse.append_fact(row, flat, partitions=())
+    warehouse.append_fact(row, by_day)
+    assert warehouse.layout(spark, by_day) == ("Day",)
+    for target, partitions in ((flat, ("Day",)), (by_day, ())):
+        with pytest.raises(ValueError):
+            warehouse.append_fact(row, target, partitions=partitions)
+    with pytest.raises(ValueError):
+        warehouse.replace_period(spark, row, flat, "2024-01-01", "2024-01-08")
+    row.drop("Day").write.parquet(os.path.join(flat, "Day=2024-01-05"))
+    with pytest.raises(ValueError):
+        warehouse.append_fact(row, flat)
+
+
+def test_repeated_and_broken_loads_stand_once(spark, scratch, symbols):
+    runs = spark.createDataFrame(
+        [(1, "2024-01-08", "2024-01-10", ["AAA"], "FAILED"), (2, "2024-01-09", "2024-01-11", ["AAA"], "COMPLETED"),
+         (3, "2024-03-04", "2024-03-11", ["AAA"], "RUNNING"), (4, "junk", "2024-03-11", ["AAA"], "FAILED")],
+        "run_id bigint, from_date string, to_date string, symbols array<string>, state string")
+    prices = price_table(spark, {"AAA": {8: 1.0, 9: 2.0, 10: 3.0}})
+    news = news_table(spark, [(1, "AAA", MONDAY, [item(8, "a", 0.5), item(8, "a", 0.5)])])
+    root, target = os.path.join(scratch, "ledger"), os.path.join(scratch, "fact")
+    old = placeholder(5, "AAA", "Alpha", 9.0)
+    warehouse.append_fact(spark.createDataFrame([old, old], schemas.FACT), target)
+    summary = [(1, 3, 2, day(8), day(9)), (2, 2, 0, day(9), day(10)), (3, 0, 0, None, None)]
+    first = [article(8, "AAA", "Alpha", 1.0, "a", 0.5)] * 2 + [placeholder(9, "AAA", "Alpha", 2.0)]
+    second = [placeholder(9, "AAA", "Alpha", 2.0), placeholder(10, "AAA", "Alpha", 3.0)]
+
+    def check(rows):
+        table = ledger.warehouse_rows(spark, target, root)
+        assert_rows_equal(table.columns, spark_rows(table), schemas.FACT_COLUMNS, [old, old] + rows)
+
+    for _ in range(2):
+        found = run_period.load_ledger(runs, symbols, prices, news, root)
+        assert sorted(map(tuple, found.collect())) == summary
+        check(first + second)
+    # An attempt that stops before it enters the ledger is never seen.
+    other = spark.createDataFrame([(1, *placeholder(20, "AAA", "Alpha", 5.0))], f"run_id bigint, {FACT}")
+    ledger.write_attempt(other, root)
+    check(first + second)
+    ledger.load(other, runs.where("run_id = 1"), root)
+    check([placeholder(20, "AAA", "Alpha", 5.0)] + second)
+    ledger.load(other.limit(0), runs.where("run_id = 1"), root)
+    check(second)

@@ -5,10 +5,12 @@ repeated keys."""
 import pytest
 
 from tests.helpers import assert_matches_sql, data_root
-from tickerlens.operators import audit, batches, correlation, corpus, fact, ingest, reports, \
-    signals, staged, warehouse
+from tickerlens.operators import archive_index, audit, batches, correlation, corpus, fact, \
+    ingest, reports, signals, staged, warehouse
 
 CASES = {
+    "dashboard_levels": (reports.dashboard_levels_job, reports.DASHBOARD_LEVELS_SQL),
+    "archive_index": (archive_index.archive_index_job, archive_index.MONTHLY_COUNTS_SQL),
     "news_event_study": (signals.news_event_study_job, signals.NEWS_EVENT_STUDY_SQL),
     "tone_portfolio": (signals.tone_portfolio_job, signals.TONE_PORTFOLIO_SQL),
     "topic_move": (signals.topic_move_job, signals.TOPIC_MOVE_SQL),

@@ -2,6 +2,7 @@
 restarting from the checkpoint after each slice, against batch answers."""
 
 import datetime as dt
+import json
 import os
 import re
 from collections import defaultdict
@@ -11,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows_equal, data_root, spark_rows
+from tickerlens import schemas
 from tickerlens.operators import ingest
 from tickerlens.sources import tables
-from tickerlens.streaming import hourly_sentiment, news_ingest, price_upserts
+from tickerlens.streaming import hourly_sentiment, live_trend, news_ingest, price_upserts
 
 
 def _land_in_slices(df, arrival, landing, start, n=3):
@@ -129,3 +131,42 @@ def test_hourly_sentiment_stream(spark, scratch, scale):
     rows = [(r[0], r[1].astimezone(dt.timezone.utc).replace(tzinfo=None)
              if r[1].tzinfo else r[1], r[2], r[3]) for r in spark_rows(got)]
     assert_rows_equal(got.columns, rows, ["Stock", "hour", "n_articles", "avg_score"], expected)
+
+
+def _response(number, hour, content):
+    return (number, dt.datetime(2024, 1, 20, hour), json.dumps(content))
+
+
+@pytest.mark.parametrize("cuts", [[1, 1, 1, 1, 1, 1, 1, 1], [8], [3, 5]])
+@pytest.mark.parametrize("backwards", [False, True])
+def test_live_trend_takes_back_what_newer_responses_replace(spark, scratch, cuts, backwards):
+    """Responses made up for the test; every cut, order and restart gives one chart."""
+    close = lambda days: {schemas.SERIES_KEY: {
+        f"2024-01-{day:02d}": {schemas.ADJUSTED_CLOSE_KEY: value} for day, value in days.items()}}
+    item = lambda day, score: {"time_published": f"202401{day:02d}T1200", "overall_sentiment_score": score}
+    landed = [
+        ("prices", "AAA", None, _response(1, 1, close({8: "1.5", 9: "2.5", 10: "3.5"}))),
+        ("prices", "AAA", None, _response(2, 5, close({8: "1.25", 9: "n/a", 11: "0"}))),
+        ("prices", "BBB", None, _response(3, 1, {"Note": "quota"})),
+        ("news", "AAA", 8, _response(4, 2, {"feed": [item(8, 0.5), item(8, "0.25"), item(10, 0.5)]})),
+        ("news", "AAA", 8, _response(5, 4, {"feed": [item(8, 0.5), item(8, None), {"title": "undated"}]})),
+        ("news", "AAA", 8, _response(6, 6, {"Note": "quota"})),
+        ("news", "AAA", 15, _response(7, 3, {"feed": [item(8, -0.5), item(9, 1)]})),
+        ("news", "BBB", 8, _response(8, 3, {"feed": [item(8, 1)]}))]
+    if backwards:
+        landed.reverse()
+    kind = {"prices": "payload_id bigint, requested_at timestamp, body string, symbol string",
+            "news": "payload_id bigint, requested_at timestamp, body string, symbol string, week_start date"}
+    empty = {name: spark.createDataFrame([], schema) for name, schema in kind.items()}
+    folder = lambda name: os.path.join(scratch, name)
+    for name, rows in empty.items():
+        rows.write.parquet(folder(name))
+    for cut in cuts:
+        now, landed = landed[:cut], landed[cut:]
+        for name, symbol, week, response in now:
+            row = (*response, symbol, dt.date(2024, 1, week)) if week else (*response, symbol)
+            spark.createDataFrame([row], kind[name]).write.mode("append").parquet(folder(name))
+        live_trend.start_live_trend(spark, folder("prices"), folder("news"), empty["prices"].schema,
+                                    empty["news"].schema, folder("trend"), folder("checkpoint")).awaitTermination()
+    assert sorted(map(tuple, live_trend.read_trend(spark, folder("trend")).collect())) == [
+        ("AAA", dt.date(2024, 1, 8), 1.25, 0.0, 3), ("AAA", dt.date(2024, 1, 10), 3.5, None, 0)]

@@ -289,7 +289,15 @@ def _story_edges(corpus: DataFrame) -> DataFrame:
 def story_labels(corpus: DataFrame) -> DataFrame:
     """Connected components of archive entries linked by a shared url or a
     shared non-empty title (trimmed, lower-cased): each article with the
-    smallest id of its cluster as ``cluster_id``.
+    smallest id of its cluster as ``cluster_id``."""
+    labels = linked_labels(_story_edges(corpus))
+    return corpus.select("article_id").join(labels, "article_id", "left").select(
+        "article_id", F.coalesce("label", "article_id").alias("cluster_id"))
+
+
+def linked_labels(edges: DataFrame) -> DataFrame:
+    """Per ``article_id`` of the links to a ``key`` the smallest id that it is linked
+    to through shared keys, as ``label``.
 
     Labels propagate through the article-key graph: every key takes the
     smallest label of its articles, every article the smallest label of its
@@ -300,9 +308,8 @@ def story_labels(corpus: DataFrame) -> DataFrame:
     lineage so a lost executor recomputes one round, not all of them. Labels only
     fall, so the rounds end when none changes.
     """
-    spark = corpus.sparkSession
-    shared_dir(spark)
-    edges = _story_edges(corpus).checkpoint()
+    shared_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     key_min = edges.groupBy("key").agg(F.min("article_id").alias("label"))
     labels = (edges.join(key_min, "key").groupBy("article_id")
               .agg(F.min("label").alias("label"))).checkpoint()
@@ -321,9 +328,7 @@ def story_labels(corpus: DataFrame) -> DataFrame:
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return corpus.select("article_id").join(labels, "article_id", "left").select(
-        "article_id", F.coalesce("label", "article_id").alias("cluster_id"))
+            return labels
 
 
 def article_clusters(corpus: DataFrame) -> DataFrame:

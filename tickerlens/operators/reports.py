@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.functions.dates import week_monday
+from tickerlens.functions.dates import month_start, week_monday
+from tickerlens.session import new_work_dir
 from tickerlens.sources import tables
 
 DAY_KEYS = ["Stock", "Stock_Name", "Day"]
@@ -376,3 +377,62 @@ SELECT sector, rank, symbol, company, market_cap_usd FROM (
   FROM tickers WHERE sector IS NOT NULL AND market_cap_usd IS NOT NULL)
 WHERE rank <= 5
 """
+
+
+LEVELS = {"all": [], "sector": ["sector"], "stock": ["sector", "Stock"]}
+
+
+def dashboard_levels(fact: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The dashboard's measures for every selection: overall, per sector and per stock,
+    each by month and over the whole table (null ``month``).
+
+    The warehouse is read once and shrinks to one row per stock and day, of sums that all
+    levels share; each level's measures are computed from them, never from other means.
+    Stocks without a known sector fall in 'unknown'.
+    """
+    daily = fact.groupBy("Stock", "Day").agg(
+        F.sum(F.col("Value").cast("double")).alias("values"), F.count("Value").alias("n_values"),
+        F.sum(F.col("Sentiment").cast("double")).alias("sentiments"),
+        F.sum("Record_Count").alias("articles"),
+        F.max("Sentiment").alias("most"), F.min("Sentiment").alias("least"))
+    sectors = symbols.select(F.col("symbol").alias("Stock"), "sector")
+    rows = daily.join(sectors, "Stock", "left").select(
+        "*", month_start("Day").alias("month")).withColumn("sector", F.coalesce("sector", F.lit("unknown")))
+    groups = [[F.col(name) for name in names + month]
+              for names in LEVELS.values() for month in ([], ["month"])]
+    level = (F.when(F.grouping("sector") == 1, "all").when(F.grouping("Stock") == 1, "sector")
+             .otherwise("stock"))
+    return rows.groupingSets(groups, "sector", "Stock", "month").agg(
+        level.alias("level"),
+        F.try_divide(F.sum("values"), F.sum("n_values")).alias("close_measure"),
+        F.try_divide(F.sum("sentiments"), F.sum("articles")).alias("avg_sentiment"),
+        F.max("most").alias("max_sentiment"), F.min("least").alias("min_sentiment"),
+        F.sum("articles").cast("bigint").alias("n_articles"),
+        F.count_distinct("Day").alias("n_days")).where("n_days > 0").select(
+        "level", "sector", "Stock", "month", "close_measure", "avg_sentiment", "max_sentiment",
+        "min_sentiment", "n_articles", "n_days")
+
+
+def dashboard_levels_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the table that the dashboard reads to the new folder ``target``, by default
+    one under the shared folder, and returns it."""
+    target = target or new_work_dir(spark, "dashboard")
+    dashboard_levels(tables.fact_history(spark, root), tables.tickers(spark, root)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+DASHBOARD_LEVELS_SQL = """
+WITH f AS (
+  SELECT f.*, coalesce(t.sector, 'unknown') AS sector,
+         CAST(date_trunc('month', "Day") AS DATE) AS month
+  FROM fact_history f LEFT JOIN tickers t ON f.Stock = t.symbol)
+SELECT CASE WHEN grouping(sector) = 1 THEN 'all' WHEN grouping(Stock) = 1 THEN 'sector'
+            ELSE 'stock' END AS level,
+       sector, Stock, month, sum("Value") / count("Value") AS close_measure,
+       sum(Sentiment) / nullif(sum(Record_Count), 0) AS avg_sentiment,
+       max(Sentiment) AS max_sentiment, min(Sentiment) AS min_sentiment,
+       CAST(sum(Record_Count) AS BIGINT) AS n_articles, count(DISTINCT "Day") AS n_days
+FROM f
+GROUP BY GROUPING SETS ((), (month), (sector), (sector, month), (sector, Stock), (sector, Stock, month))
+HAVING count(*) > 0
+"""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.functions.dates import is_weekday, iso_weekday, month_start
+from tickerlens.functions.dates import SECONDS_PER_DAY, is_weekday, iso_weekday, month_start, \
+    publish_instant
 from tickerlens.functions.stats import valid_price
 from tickerlens.operators.fact import FACT_KEYS
 from tickerlens.sources import tables
@@ -197,3 +198,48 @@ SELECT URL, count(*) AS n_rows, count(DISTINCT Stock) AS n_symbols,
 FROM article_rows WHERE URL IS NOT NULL
 GROUP BY URL
 """
+
+
+CLOSE_HOUR, CLOSE_ZONE = 16, "America/New_York"
+
+
+def close_second(day: Column | str, hour: int = CLOSE_HOUR, zone: str = CLOSE_ZONE) -> Column:
+    """The second since the epoch at which the market closes on a day, summer time
+    observed, whatever the session's time zone."""
+    local = F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + hour * 3600)
+    return F.unix_seconds(F.to_utc_timestamp(local, zone))
+
+
+def news_until_close(prices: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per stock and trading day, all news since the previous close beside the day's
+    return: its articles, how many of them carry another date, and their average
+    sentiment (a missing score counts as 0).
+
+    News after a day's close belongs to the next day, so each article gets the first day
+    whose close it could move and shrinks to counts per stock and such day. A trading day
+    takes those of all days since the one before: an equi-join on days instead of a range
+    of times. Articles match by stock alone; those without a valid time are left out.
+    """
+    at = F.unix_seconds(publish_instant("Time"))
+    published = F.date_from_unix_date(F.floor(at / SECONDS_PER_DAY).cast("int"))
+    score = F.coalesce(F.nanvl(F.col("Sentiment").cast("double"), F.lit(0.0)), F.lit(0.0))
+    counts = (articles.select("Stock", F.col("Day").alias("dated"), score.alias("score"),
+                              at.alias("at"), published.alias("published"))
+              .where("at IS NOT NULL")
+              .groupBy("Stock", "dated", F.when(F.col("at") > close_second("published"), F.date_add(
+                  "published", 1)).otherwise(F.col("published")).alias("moves"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score")))
+    days = daily_returns(prices).where("prev_day IS NOT NULL")
+    since = days.select("Stock", "Day", F.explode(F.sequence(
+        F.date_add("prev_day", 1), F.col("Day"))).alias("moves"))
+    news = since.join(counts, ["Stock", "moves"]).groupBy("Stock", "Day").agg(
+        F.sum("n").alias("n_articles"), F.sum("score").alias("score"),
+        F.sum(F.when(F.col("dated").eqNullSafe(F.col("Day")), 0).otherwise(F.col("n"))).alias("n_carried"))
+    return days.join(news, ["Stock", "Day"], "left").select(
+        "Stock", "Day", "ret", *(F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+                                 for name in ("n_articles", "n_carried")),
+        F.try_divide("score", "n_articles").alias("avg_sentiment"))
+
+
+def news_until_close_job(spark: SparkSession, root: str) -> DataFrame:
+    return news_until_close(tables.price_rows(spark, root), tables.article_rows(spark, root))

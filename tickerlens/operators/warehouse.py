@@ -7,11 +7,18 @@ both without rescanning more than once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.functions.stats import valid_price
+from tickerlens.operators.ingest import price_table
 from tickerlens.schemas import FACT_COLUMNS
+from tickerlens.session import new_work_dir
 from tickerlens.sources import tables
+from tickerlens.sources.payloads import with_price_series
+from tickerlens.sources.warehouse import append_fact, read_fact
 
 
 def dedupe_fact(fact: DataFrame) -> DataFrame:
@@ -77,3 +84,44 @@ FROM fact_history
 GROUP BY Stock, "Day"
 HAVING bool_or(Record_Count = 0)
 """
+
+
+def mended_fact(fact: DataFrame, price_payloads: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The warehouse without the marks of doubled appends and revised reloads: one price
+    and name per stock and day, each article once, and a placeholder only on days
+    without articles.
+
+    The price is that of the symbol's latest response, else the greatest valid one among
+    the day's rows; a day without any vanishes. The name is the symbol table's, else the
+    smallest that the stock's rows have. Articles of a day that agree in time, url, title
+    and score are one. Mending again changes nothing.
+    """
+    latest = (price_table(with_price_series(price_payloads), symbols).where(valid_price("Value"))
+              .select("Stock", "Day", F.col("Value").alias("latest")))
+    days = (fact.groupBy("Stock", "Day").agg(
+        F.max(F.when(valid_price("Value"), F.col("Value"))).alias("own"),
+        F.max("Record_Count").alias("articles"))
+        .join(latest, ["Stock", "Day"], "left")
+        .withColumn("Value", F.coalesce("latest", "own")).where("Value IS NOT NULL"))
+    names = (fact.groupBy("Stock").agg(F.min("Stock_Name").alias("own_name"))
+             .join(symbols.select(F.col("symbol").alias("Stock"), "company"), "Stock", "left")
+             .select("Stock", F.coalesce("company", "own_name").alias("Stock_Name")))
+    priced = days.join(names, "Stock").select("Stock", "Day", "Stock_Name", "Value", "articles")
+    articles = (fact.where("Record_Count > 0")
+                .select("Stock", "Day", "Time", "URL", "Title",
+                        F.nanvl("Sentiment", F.lit(0.0).cast("float")).alias("Sentiment"))
+                .distinct().withColumn("Record_Count", F.lit(1)))
+    empty = priced.where(~F.coalesce(F.col("articles") > 0, F.lit(False))).select(
+        "*", *(F.lit(None).cast("string").alias(name) for name in ("Time", "URL", "Title")),
+        F.lit(0.0).cast("float").alias("Sentiment"), F.lit(0).alias("Record_Count"))
+    return (priced.join(articles, ["Stock", "Day"]).select(*FACT_COLUMNS)
+            .unionByName(empty.select(*FACT_COLUMNS)))
+
+
+def mend_warehouse_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the mended warehouse to the new folder ``target``, by default one under the
+    shared folder, to take the old one's place, and returns it."""
+    target = target or os.path.join(new_work_dir(spark, "mended"), "fact_history")
+    append_fact(mended_fact(tables.fact_history(spark, root), tables.price_payloads(spark, root),
+                            tables.tickers(spark, root)), target)
+    return read_fact(spark, target)

@@ -80,7 +80,7 @@ def decoded_feeds(news_payloads: DataFrame) -> DataFrame:
 
 
 def load_missing_days(series: DataFrame, feeds: DataFrame, symbols: DataFrame, fact: DataFrame,
-                      target: str, partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+                      target: str, partitions: tuple[str, ...] | None = None) -> DataFrame:
     """Append to the warehouse at ``target`` the fact rows of every priced day that a
     feed covers (five days from its week's start, articles or not) and of which
     ``fact`` has no row for the stock. Returns the rows appended."""
@@ -96,17 +96,23 @@ def load_missing_days(series: DataFrame, feeds: DataFrame, symbols: DataFrame, f
 
 def complete_warehouse(spark: SparkSession, price_payloads: DataFrame, news_payloads: DataFrame,
                        symbols: DataFrame, target: str,
-                       partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+                       partitions: tuple[str, ...] | None = None) -> DataFrame:
     """Finish an interrupted backfill: load every covered day that the warehouse at
     ``target`` lacks. Run again at once, it returns no rows."""
     return load_missing_days(decoded_series(price_payloads), decoded_feeds(news_payloads),
                              symbols, warehouse.read_fact(spark, target), target, partitions)
 
 
+def complete_warehouse_job(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Completes the warehouse at ``target`` from the responses under ``root``."""
+    return complete_warehouse(spark, tables.price_payloads(spark, root),
+                              tables.news_payloads(spark, root), tables.tickers(spark, root), target)
+
+
 def backfill_year(spark: SparkSession, symbols: DataFrame, price_payloads: DataFrame,
                   news_payloads: DataFrame, target: str, year: int,
                   per_minute: int = PER_MINUTE, per_day: int = PER_DAY, buckets: int = 64,
-                  partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+                  partitions: tuple[str, ...] | None = None) -> DataFrame:
     """Load the year's landed weeks into the warehouse at ``target`` and return one
     row per symbol and week loaded, and one per request still to be made. Only news
     filed under the year's weeks and warehouse rows of their days are read."""
@@ -148,7 +154,7 @@ def backfill_year(spark: SparkSession, symbols: DataFrame, price_payloads: DataF
 
 
 def backfill_year_job(spark: SparkSession, root: str, target: str, year: int = 2024,
-                      partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+                      partitions: tuple[str, ...] | None = None) -> DataFrame:
     """Backfills the warehouse at ``target`` from the responses under ``root``."""
     return backfill_year(spark, tables.tickers(spark, root), tables.price_payloads(spark, root),
                          tables.news_payloads(spark, root), target, year, partitions=partitions)

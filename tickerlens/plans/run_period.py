@@ -35,7 +35,7 @@ from tickerlens.operators.ingest import (
 )
 from tickerlens.operators.staged import DEFAULT_FROM, DEFAULT_TO
 from tickerlens.session import new_work_dir, stored
-from tickerlens.sources import staging, tables, warehouse
+from tickerlens.sources import ledger, staging, tables, warehouse
 
 
 def period_weeks(from_date: str, to_date: str) -> list[dt.date]:
@@ -76,7 +76,7 @@ def write_rejects(prices: DataFrame, news: DataFrame, symbols: DataFrame, reject
 def run_period(spark: SparkSession, price_payloads: DataFrame, news_payloads: DataFrame,
                symbols: DataFrame, target: str, rejects: str,
                from_date: str = DEFAULT_FROM, to_date: str = DEFAULT_TO,
-               lake: str | None = None, partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+               lake: str | None = None, partitions: tuple[str, ...] | None = None) -> DataFrame:
     """Run one period: write the price and news reject tables under
     ``rejects``, optionally stage prices and articles as CSV under ``lake``,
     append the fact rows to the warehouse at ``target`` and return them."""
@@ -109,41 +109,83 @@ def run_period_job(spark: SparkSession, root: str, from_date: str = DEFAULT_FROM
                       os.path.join(work, "rejects"), from_date, to_date)
 
 
-def load_runs(runs: DataFrame, symbols: DataFrame, price_payloads: DataFrame,
-              news_payloads: DataFrame, target: str, rejects: str,
-              partitions: tuple[str, ...] = ()) -> DataFrame:
-    """Load every recorded run with its own period and symbols: append its fact
-    rows to the warehouse at ``target`` and return them with their ``run_id``.
+def run_rows(runs: DataFrame, symbols: DataFrame, prices: DataFrame,
+             news: DataFrame) -> DataFrame:
+    """Each run's fact rows with its ``run_id``, from responses decoded before.
 
     Runs whose dates do not parse and symbols that the symbol table lacks are
     left out. Prices come from a symbol's latest series, cut to the run's period;
     articles from the latest feed of each of the run's own batches. Overlapping
-    runs each append their rows. Unusable responses and items are reported
-    under ``rejects``.
+    runs each have their rows.
     """
-    judged = stored(judged_prices(price_payloads), "prices")
-    news = stored(judged_news(news_payloads), "news")
-    write_rejects(judged, news, symbols, rejects)
-
     asked = (parsed_runs(runs)
              .select("run_id", "from_day", "to_day",
                      F.explode(F.array_distinct("symbols")).alias("Stock"))
              .join(symbols.select(F.col("symbol").alias("Stock")), "Stock", "left_semi"))
-    series = explode_series(latest_by(judged, "series", "symbol")
+    series = explode_series(latest_by(prices, "series", "symbol")
                             .withColumnRenamed("symbol", "Stock"), "Stock")
-    prices = series.join(asked, "Stock").where(
+    priced = series.join(asked, "Stock").where(
         (F.col("Day") >= F.col("from_day")) & (F.col("Day") < F.col("to_day")))
 
     batches = asked.select("run_id", F.col("Stock").alias("symbol"),
                            F.explode(week_starts("from_day", "to_day")).alias("week_start"))
     batch = ["run_id", "symbol", "week_start"]
     feeds = latest_by(news, "feed", *batch).join(batches, batch, "left_semi")
-    fact = stored(build_fact(named(prices, symbols), feed_articles(feeds, symbols, "run_id"),
-                             "run_id"), "fact-rows")
+    return build_fact(named(priced, symbols), feed_articles(feeds, symbols, "run_id"), "run_id")
+
+
+def judged_responses(price_payloads: DataFrame, news_payloads: DataFrame, symbols: DataFrame,
+                     rejects: str) -> tuple[DataFrame, DataFrame]:
+    """Decode price and news responses once and store them without their bodies;
+    report unusable ones and unusable items under ``rejects``."""
+    prices = stored(judged_prices(price_payloads), "prices")
+    news = stored(judged_news(news_payloads), "news")
+    write_rejects(prices, news, symbols, rejects)
+    return prices, news
+
+
+def load_runs(runs: DataFrame, symbols: DataFrame, price_payloads: DataFrame,
+              news_payloads: DataFrame, target: str, rejects: str,
+              partitions: tuple[str, ...] | None = None) -> DataFrame:
+    """Load every recorded run with its own period and symbols: append its fact
+    rows to the warehouse at ``target`` and return them with their ``run_id``.
+    Unusable responses and items are reported under ``rejects``."""
+    prices, news = judged_responses(price_payloads, news_payloads, symbols, rejects)
+    fact = stored(run_rows(runs, symbols, prices, news), "fact-rows")
     warehouse.append_fact(fact, target, partitions=partitions)
     return fact
 
 
+def load_runs_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads all recorded runs into the warehouse folder ``target``, by default a new
+    one under the shared folder. Rejects go to a new folder there."""
+    work = new_work_dir(spark, "load-runs")
+    return load_runs(tables.flow_runs(spark, root), tables.tickers(spark, root),
+                     tables.price_payloads(spark, root), tables.news_payloads(spark, root),
+                     target or os.path.join(work, "fact_history"), os.path.join(work, "rejects"))
+
+
+def load_ledger(runs: DataFrame, symbols: DataFrame, price_payloads: DataFrame,
+                news_payloads: DataFrame, root: str) -> DataFrame:
+    """Load every recorded run through the ledger under ``root``, those that did not
+    complete twice, as a repeated start would. Returns the ledger's summary, in which
+    each run's rows stand once. Rejects go to ``root`` as well."""
+    prices, news = judged_responses(price_payloads, news_payloads, symbols,
+                                    os.path.join(root, "rejects"))
+    for chosen in (runs, runs.where("state <> 'COMPLETED'")):
+        ledger.load(run_rows(chosen, symbols, prices, news), parsed_runs(chosen), root)
+    return ledger.summary(runs.sparkSession, root)
+
+
+def load_ledger_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads all recorded runs into the ledger folder ``target``, by default a new one
+    under the shared folder. ``ledger.warehouse_rows`` reads it together with the
+    warehouse that it adds to."""
+    return load_ledger(tables.flow_runs(spark, root), tables.tickers(spark, root),
+                       tables.price_payloads(spark, root), tables.news_payloads(spark, root),
+                       target or new_work_dir(spark, "load-ledger"))
+
+
 def stage_price_csv(spark: SparkSession, root: str, lake: str,
                     from_date: str = DEFAULT_FROM, to_date: str = DEFAULT_TO) -> DataFrame:
     """Stage the period's flattened prices as ``stocks_df_<from>_<to>.csv``

@@ -34,7 +34,7 @@ def staged_period(spark: SparkSession, root: str, from_date: str,
 
 def load_staged_period(spark: SparkSession, root: str, target: str,
                        from_date: str = DEFAULT_FROM, to_date: str = DEFAULT_TO,
-                       partitions: tuple[str, ...] = ("Day",)) -> DataFrame:
+                       partitions: tuple[str, ...] | None = None) -> DataFrame:
     """Build the period's fact rows from its staged files and append them to
     the warehouse at ``target``. Returns the rows appended; a failed write
     raises."""

@@ -1,6 +1,8 @@
-"""The warehouse fact table: Parquet partitioned by ``Day``.
+"""The warehouse fact table: Parquet, partitioned by ``Day`` unless the table already
+has another layout.
 
-Runs append to it. A reload of a period replaces exactly the ``Day``
+Runs append to it and keep its layout: a folder with both kinds of files would show
+readers only one of them. A reload of a period replaces exactly the ``Day``
 partitions of that period: dynamic partition overwrite rewrites the days the
 reload produced rows for, and a day of the period that the reload left
 empty is overwritten with an empty file set. Partitions outside the period
@@ -35,16 +37,43 @@ def by_day(fact: DataFrame) -> DataFrame:
     return fact.select(*schemas.FACT_COLUMNS).hint("rebalance", "Day")
 
 
+def layout(spark: SparkSession, target: str, as_table: bool = False) -> tuple[str, ...] | None:
+    """The columns by which an existing folder or catalog table is partitioned, or
+    None where there are no rows yet. At most one folder of each level is listed."""
+    if as_table:
+        return tuple(column.name for column in spark.catalog.listColumns(target)
+                     if column.isPartition) if spark.catalog.tableExists(target) else None
+    path, columns = spark._jvm.org.apache.hadoop.fs.Path(target), []
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    while files.exists(path):
+        inside = {entry.getPath().getName(): entry.getPath() for entry in files.listStatus(path)
+                  if not entry.getPath().getName().startswith(("_", "."))}
+        names = {name.split("=")[0] if "=" in name else None for name in inside}
+        if len(names) > 1:
+            raise ValueError(f"{target} mixes partition folders and files; readers miss some rows")
+        if not names:
+            return tuple(columns) or None
+        if None in names:
+            return tuple(columns)
+        columns += names
+        path = next(iter(inside.values()))
+    return None
+
+
 def append_fact(fact: DataFrame, target: str, format: str = "parquet",
-                as_table: bool = False, partitions: tuple[str, ...] = ("Day",),
+                as_table: bool = False, partitions: tuple[str, ...] | None = None,
                 **options: str) -> None:
     """Append fact rows to the folder ``target`` or, with ``as_table``, to the
     catalog table of that name, in any format Spark writes, with the writer
-    ``options`` given. ``partitions`` must name the columns by which an existing
-    target is partitioned: none for an unpartitioned one. A write failure raises
-    and fails the job."""
+    ``options`` given. An existing target keeps its layout. A new one is partitioned
+    by ``partitions``, by default ``Day``; it is an error to give others than an
+    existing one has. A write failure raises and fails the job."""
+    present = layout(fact.sparkSession, target, as_table)
+    if None not in (present, partitions) and tuple(partitions) != present:
+        raise ValueError(f"{target} is partitioned by {present}, not by {tuple(partitions)}")
+    chosen = present if present is not None else ("Day",) if partitions is None else partitions
     writer = (by_day(fact).write.format(format).options(**options).mode("append")
-              .partitionBy(*partitions))
+              .partitionBy(*chosen))
     if as_table:
         writer.saveAsTable(target)
     else:
@@ -76,12 +105,15 @@ def replace_period(spark: SparkSession, fact: DataFrame, path: str, from_date: s
                    to_date: str) -> None:
     """Make the period's rows of the warehouse exactly ``fact``'s rows inside
     ``[from_date, to_date)``; rows of ``fact`` outside the period are ignored.
+    The table must be partitioned by ``Day``, or new.
 
     The days the table already has in the period, and the days the reload
     produces, are collected as one small row per day (bounded by the
     period's length) before anything is written. The reload rows are
     persisted so they are built once for both uses.
     """
+    if layout(spark, path) not in (None, ("Day",)):
+        raise ValueError(f"{path} is not partitioned by Day, so no period of it can be replaced")
     lo, hi = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
     in_period = (F.col("Day") >= F.lit(lo)) & (F.col("Day") < F.lit(hi))
     rows = fact.select(*schemas.FACT_COLUMNS).where(in_period).persist(
