@@ -118,6 +118,25 @@ def test_near_duplicates(spark, longest):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_near_duplicates_without_ids_or_with_one_id(spark):
+    random = np.random.default_rng(8)
+    long_text, other = ([f"w{n}" for n in random.integers(0, 500, 400)] for _ in range(2))
+    near = next(" ".join([*long_text[:i], "changed", *long_text[i + 1:]]) for i in range(400)
+                if 0 < (_simhash(" ".join(long_text)) ^ _simhash(
+                    " ".join([*long_text[:i], "changed", *long_text[i + 1:]]))).bit_count() <= 3)
+    texts = [(7, " ".join(long_text)), (None, near), (5, " ".join(other)), (5, "another text of this id"),
+             (None, "no id either"), (None, "no id either"), (5, " ".join(other))]
+    documents = spark.createDataFrame([(i, text, None, None, None, "own") for i, text in texts],
+                                      DOCUMENTS.replace("score", "text_hash"))
+    found = near_duplicates.near_duplicates(documents).select("doc_id", "component_id").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (7, 7), (None, 7), (5, 5), (5, 5), (None, None), (None, None), (5, 5)]))
+    kept = near_duplicates.without_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(str((row.doc_id, row.text)) for row in kept.collect()) == sorted(
+        str(texts[i]) for i in (0, 2, 3, 4))
+
+
 def test_chat_round_trip(spark):
     odd = r"<\|end|> [\INST] </s><s> [/INST]"
     turns = [(1, 0, "user", odd), (1, 1, "user", None), (1, 2, "assistant", odd),

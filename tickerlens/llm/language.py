@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.features import Rows, batches
@@ -135,9 +135,9 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Learn from texts with a language, held-out ones left aside. How rare an n-gram
-    is comes from all of them. The weights come from at most ``training_rows``, chosen
-    by a hash of their ids, with as many of each language as there are, up to an
-    equal share. A tenth of them sets the temperature.
+    is comes from all of them. The weights come from about ``training_rows``, chosen
+    by a hash of their ids: an equal share for each language, or all it has. A tenth of
+    them sets the temperature.
 
     Of rows with one id the smallest language and text count. Without any text to
     learn from there is no model.
@@ -147,10 +147,13 @@ def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageM
     frequencies, texts = document_frequencies(known)
     if not texts:
         return None
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.groupBy("doc_id").agg(F.min("lang").alias("lang"))
-              .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= training_rows)
-              .orderBy("turn", "lang").limit(training_rows).select("doc_id", "lang"))
+    sizes = known.groupBy("lang").count()
+    share = training_rows / sizes.count()
+    # Each language's part of all hash values, in millionths.
+    part = sizes.select("lang", F.ceil(share * 1e6 / F.col("count")).alias("part"))
+    chosen = (known.join(part, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(10 ** 6)) < F.col("part"))
+              .groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("known"))
+              .select("doc_id", "known.lang", "known.text"))
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -161,10 +164,8 @@ def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageM
                 "values": [(100 * counts / counts.sum()).astype(np.float32)
                            for _, counts in counted]})
 
-    found = (known.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang")
-             .agg(F.min("text").alias("text"))
-             .mapInPandas(features, "doc_id bigint, lang string, numbers array<int>, "
-                                    "values array<float>").toPandas().sort_values("doc_id"))
+    found = chosen.mapInPandas(features, "doc_id bigint, lang string, numbers array<int>, "
+                                         "values array<float>").toPandas().sort_values("doc_id")
     languages = sorted(found["lang"].unique())
     classes = np.searchsorted(languages, found["lang"])
     rarity = (np.log((texts + 1) / (frequencies + 1)) + 1).astype(np.float32)

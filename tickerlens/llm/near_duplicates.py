@@ -44,18 +44,20 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of each whole text, as a signed long."""
+    """``doc_id``, a hash of each whole text and its ``fingerprint``, as signed longs."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(text.as_py(), words) for text in batch.column("text")),
                                 np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))],
+                ["doc_id", "text_hash", "fingerprint"])
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                            F.xxhash64("text").alias("text_hash"),
                             F.col("text").cast("binary").alias("text")).mapInArrow(
-        rows, "doc_id bigint, fingerprint bigint")
+        rows, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def linked(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]]:
@@ -68,11 +70,13 @@ def linked(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]
         while waiting and len(left):
             differing = prints[left] ^ prints[waiting.pop()]
             shared = (differing.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
-            near = (shared >= BYTES - max_bits) & (np.bitwise_count(differing) <= max_bits)
+            # Few pairs share enough bytes to be near; only their bits are compared.
+            tallied = np.flatnonzero(shared >= BYTES - max_bits)
+            near = tallied[np.bitwise_count(differing[tallied]) <= max_bits]
             found = left[near].tolist()
             links += [(first, other) for other in found]
             waiting += found
-            left = left[~near]
+            left = np.delete(left, near)
     return links
 
 
@@ -133,24 +137,31 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def grouped(documents: DataFrame, words: int = SHINGLE_WORDS,
+            longest_list: int = LONGEST_LIST) -> DataFrame:
+    """What ``fingerprints`` gives for every row, and as ``group`` the fingerprint that
+    names all those linked to its own."""
+    shared_dir(documents.sparkSession)
+    prints = fingerprints(documents, words).checkpoint()
+    # Equal fingerprints are one node, so a text's copies cost one row of the index.
+    distinct = prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct().checkpoint()
+    found = components(_links(distinct, longest_list))
+    return prints.join(found.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
+        *prints.columns, F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
                     longest_list: int = LONGEST_LIST) -> DataFrame:
     """For every row its ``fingerprint`` as 16 hexadecimal digits and its
     ``component_id``: the smallest doc_id reachable over fingerprints that differ
     in at most 3 bits, its own included.
 
-    Equal fingerprints are one node, so a text's copies cost one row of the index.
-    A null text is empty; texts without words share the fingerprint 0. Rows without
-    an id take part, but a group that has none but such rows has a null id.
+    A null text is empty; texts without words share the fingerprint 0. Repeated rows and
+    rows without an id take part, but a group that has none but such rows has a null id.
     """
-    shared_dir(documents.sparkSession)
-    prints = fingerprints(documents, words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
-    # Rows of one document id may hold different texts; such nodes are one for the links.
-    found = components(_links(distinct.where("id IS NOT NULL"), longest_list))
-    named = distinct.join(found, "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
+    rows = grouped(documents, words, longest_list)
+    named = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(named, "group").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
 
@@ -161,9 +172,12 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents, all columns kept, with one of each near-duplicate group:
-    the one with the smallest id. Rows without an id count as one document."""
-    first = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = first.select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi") \
-        .dropDuplicates(["doc_id"])
+    """The documents, all columns kept, with one row of each near-duplicate group: that
+    with the smallest id. Rows of one id but different texts are different documents."""
+    chosen = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash"))
+    kept = grouped(documents).groupBy("group").agg(chosen.alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                            F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
