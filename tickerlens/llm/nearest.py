@@ -1,7 +1,7 @@
 """Approximate nearest neighbours over a neighbour graph.
 
-The graph is built by NN-descent: a neighbour of a neighbour is likely a neighbour,
-so the vectors that a node links meet there and keep the nearest they find. Queries
+The graph is built by NN-descent: a neighbour of a neighbour is likely a neighbour, so
+the nodes that link to the same node meet there and keep the nearest they find. Queries
 walk the graph greedily towards the vectors nearest to them.
 """
 
@@ -13,6 +13,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,120 +22,153 @@ from tickerlens.session import shared_dir
 
 K = 10
 GRAPH_NEIGHBOURS = 20
-SEARCHED = 128
-FIRST_ORDERS = 3
-FIRST_BLOCK = 1_024
+SEARCHED = 96
+FIRST_ORDERS = 16
+FIRST_BLOCK = 2_048
 MEETING = 256
 LEAST_GAIN = 0.003
-LINKS = "node bigint, other bigint, distance float"
+LINKS = "array<struct<distance: float, other: bigint>>"
+FOUND = f"node bigint, links {LINKS}"
 
 
-def _nearest_pairs(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Each vector's ``k`` nearest others in a small block, as flat columns."""
+def _nearest_in_block(ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
+    """Links of each vector to its ``k`` nearest others in a small block."""
     k = min(k, len(ids) - 1)
     squares = (vectors ** 2).sum(axis=1)
     distances = squares[:, None] + squares - 2 * vectors @ vectors.T
     np.fill_diagonal(distances, np.inf)
     chosen = np.argpartition(distances, k - 1, axis=1)[:, :k]
-    near = np.take_along_axis(distances, chosen, axis=1)
-    return np.repeat(ids, k), ids[chosen.ravel()], np.sqrt(np.maximum(near.ravel(), 0))
+    # Taken from the differences, a pair's distance is the same wherever it meets.
+    exact = np.sqrt(((vectors[chosen] - vectors[:, None]) ** 2).sum(axis=2, dtype=np.float32))
+    links = pa.StructArray.from_arrays([pa.array(exact.ravel()), pa.array(ids[chosen].ravel())],
+                                       ["distance", "other"])
+    offsets = pa.array(np.arange(0, chosen.size + 1, k, dtype=np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(offsets, links)],
+                                      ["node", "links"])
 
 
-def _best_links(links: DataFrame, k: int) -> DataFrame:
-    """Each node's ``k`` nearest different others."""
-    order = Window.partitionBy("node").orderBy("distance", "other")
-    return (links.repartition("node").dropDuplicates(["node", "other"])
-            .withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= k).drop("place"))
+def _compared(rows: DataFrame, group: str | None, size: int, k: int) -> DataFrame:
+    """Links found among neighbouring rows (``node``, ``vector``), at most ``size`` at a
+    time and, with ``group``, only among rows that agree in it."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, vectors = [np.zeros(0, np.int64)] * 2 + [None]
+        for batch in batches:
+            flat = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+            vectors = flat if vectors is None else np.concatenate([vectors, flat])
+            ids = np.concatenate([ids, batch.column("node").to_numpy()])
+            keys = np.concatenate([keys, batch.column(group).to_numpy() if group else
+                                   np.zeros(batch.num_rows, np.int64)])
+            # The last group may go on in the next batch.
+            done = yield from _blocks(keys, ids, vectors, False)
+            keys, ids, vectors = keys[done:], ids[done:], vectors[done:]
+        if len(ids):
+            yield from _blocks(keys, ids, vectors, True)
+
+    def _blocks(keys, ids, vectors, last) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+        cuts = np.unique(np.concatenate([np.arange(start, end, size) for start, end in
+                                         zip(starts, np.append(starts[1:], len(ids)))] + [starts]))
+        ends = np.append(cuts[1:], len(ids))
+        if not last:
+            cuts, ends = cuts[:-1], ends[:-1]
+        for start, end in zip(cuts.tolist(), ends.tolist()):
+            if end - start > 1:
+                yield _nearest_in_block(ids[start:end], vectors[start:end], k)
+        return int(ends[-1]) if len(ends) else 0
+
+    return rows.mapInArrow(compare, FOUND)
+
+
+def _best_links(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The ``k`` nearest different others of each node, from all rows of some nodes in
+    order. One row of each has its vector."""
+    nodes, lists = rows.column("node").to_numpy(), rows.column("links")
+    owner = np.repeat(nodes, pc.list_value_length(lists).to_numpy())
+    near, other = (lists.flatten().field(name).to_numpy() for name in ("distance", "other"))
+    order = np.lexsort((other, near, owner))
+    links = np.rec.fromarrays([owner[order], near[order], other[order]])
+    links = links[np.append(True, links[1:] != links[:-1])[:len(links)]]
+    own = np.unique(nodes)
+    place = np.arange(len(links)) - np.searchsorted(links.f0, links.f0)
+    links = links[place < k]
+    offsets = np.searchsorted(links.f0, np.append(own, own[-1] + 1)).astype(np.int32)
+    found = pa.StructArray.from_arrays([pa.array(links.f1.copy()), pa.array(links.f2.copy())],
+                                       ["distance", "other"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(own), rows.column("vector").drop_null(),
+         pa.ListArray.from_arrays(offsets, found)], ["node", "vector", "links"])
+
+
+def _with_best_links(graph: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The graph's nodes, each with its ``k`` nearest others among its links and those
+    found. A node goes to few places, so its rows are few."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            nodes = rows.column("node").to_numpy()
+            # The last node may go on in the next batch.
+            cut = int(np.searchsorted(nodes, nodes[-1])) if len(nodes) else 0
+            if cut:
+                yield _best_links(rows.slice(0, cut), k)
+            rest = rows.slice(cut)
+        if rest is not None and rest.num_rows:
+            yield _best_links(rest, k)
+
+    rows = graph.select("node", "vector", "links").unionByName(found, allowMissingColumns=True)
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(
+        merge, f"node bigint, vector array<float>, links {LINKS}")
 
 
 def _first_links(nodes: DataFrame, k: int) -> DataFrame:
     """Links among vectors that stand together in a few random orders: sorted by
     the signs of random projections and compared in blocks."""
 
-    def compare(seed: int):
-        def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for start in range(0, len(frame), FIRST_BLOCK):
-                    part = frame[start:start + FIRST_BLOCK]
-                    if len(part) > 1:
-                        found = _nearest_pairs(part["node"].to_numpy(), np.stack(part["vector"]), k)
-                        yield pd.DataFrame(dict(zip(("node", "other", "distance"), found)))
-        return blocks
-
-    def ordered(seed: int) -> DataFrame:
-        @F.pandas_udf("bigint")
-        def signs(vectors: pd.Series) -> pd.Series:
-            if not len(vectors):
-                return pd.Series([], dtype="int64")
-            stacked = np.stack(vectors)
-            planes = np.random.default_rng(seed).normal(size=(stacked.shape[1], 12))
-            return pd.Series((stacked @ planes > 0) @ (1 << np.arange(12)))
-
-        return (nodes.withColumn("signs", signs("vector")).repartitionByRange("signs", "node")
-                .sortWithinPartitions("signs", "node").select("node", "vector")
-                .mapInPandas(compare(seed), LINKS))
-
-    links = ordered(0)
-    for seed in range(1, FIRST_ORDERS):
-        links = links.unionByName(ordered(seed))
-    return _best_links(links, k)
-
-
-def both_ways(links: DataFrame) -> DataFrame:
-    """Every link from both of its ends, once."""
-    turned = links.select(F.col("other").alias("node"), F.col("node").alias("other"))
-    return links.select("node", "other").unionByName(turned).distinct()
-
-
-def _neighbours_meet(nodes: DataFrame, links: DataFrame, k: int) -> DataFrame:
-    """Links found among the vectors that each node is linked with. A node with
-    very many links has them meet in groups of about MEETING."""
-    ends = both_ways(links)
-    crowded = ends.groupBy("node").count().where(F.col("count") > MEETING).select(
-        "node", F.ceil(F.col("count") / MEETING).alias("groups"))
-    worst = links.groupBy("node").agg(F.max("distance").alias("worst"))
-    meeting = (ends.join(crowded, "node", "left")
-               .withColumn("group", F.pmod(F.xxhash64("other"), F.coalesce("groups", F.lit(1))))
-               .join(nodes.join(worst, "node").select(F.col("node").alias("other"), "vector", "worst"),
-                     "other")
-               .groupBy("node", "group")
-               .agg(F.collect_list(F.struct("other", "vector", "worst")).alias("met"))
-               .where(F.size("met") > 1)
-               .select("met.other", F.flatten("met.vector").alias("vectors"), "met.worst"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for ids, vectors, worst in zip(*(batch.column(i) for i in range(3))):
-                ids = ids.values.to_numpy()
-                vectors = vectors.values.to_numpy().reshape(len(ids), -1)
-                node, other, distance = _nearest_pairs(ids, vectors, k // 2)
-                better = distance < np.repeat(worst.values.to_numpy(), len(node) // len(ids))
-                found.append((node[better], other[better], distance[better]))
-            if found:
-                links = pd.DataFrame({name: np.concatenate(values) for name, values in
-                                      zip(("node", "other", "distance"), zip(*found))})
-                links = links.drop_duplicates(["node", "other"]).sort_values(["node", "distance"])
-                links = links[links.groupby("node").cumcount() < k]
-                yield pa.RecordBatch.from_pandas(
-                    links.astype({"distance": "float32"}), preserve_index=False)
-
-    return meeting.mapInArrow(compare, LINKS)
+    @F.pandas_udf("array<bigint>")
+    def signs(vectors: pd.Series) -> pd.Series:
+        if not len(vectors):
+            return vectors
+        stacked = np.stack(vectors)
+        planes = np.random.default_rng(0).normal(size=(stacked.shape[1], 12 * FIRST_ORDERS))
+        places = (stacked @ planes > 0).reshape(len(stacked), FIRST_ORDERS, 12)
+        return pd.Series(list(places @ (1 << np.arange(12)) + (np.arange(FIRST_ORDERS) << 12)))
+
+    order = ["place", "node"]
+    rows = (nodes.select("node", "vector", F.explode(signs("vector")).alias("place"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .select("node", "vector", F.shiftright("place", 12).alias("order")))
+    return _compared(rows, "order", FIRST_BLOCK, k)
+
+
+def _neighbours_meet(graph: DataFrame, k: int) -> DataFrame:
+    """Links found where nodes meet: each goes to those that it links to, and stays at its
+    own place. A node that very many link to has them meet in groups of about MEETING."""
+    visits = graph.select("node", "vector", F.explode(F.concat(
+        F.array("node"), "links.other")).alias("place"))
+    crowded = visits.groupBy("place").count().where(F.col("count") > MEETING).select(
+        "place", F.ceil(F.col("count") / MEETING).alias("groups"))
+    group = F.xxhash64("place", F.pmod(F.xxhash64("node"), F.coalesce("groups", F.lit(1))))
+    dealt = (visits.join(F.broadcast(crowded), "place", "left")
+             .select("node", "vector", group.alias("meeting")))
+    return _compared(dealt.repartition("meeting").sortWithinPartitions("meeting"),
+                     "meeting", 2 * MEETING, k)
 
 
 def neighbour_graph(nodes: DataFrame, k: int = GRAPH_NEIGHBOURS) -> DataFrame:
-    """Each node's ``k`` nearest others as far as NN-descent finds them, from
-    ``node`` and ``vector`` (float array). Rounds end when they no longer bring
-    the neighbours nearer by LEAST_GAIN on average. Every round is checkpointed."""
-    links = _first_links(nodes, k).checkpoint()
-    length = links.agg(F.avg("distance")).first()[0]
-    while length:
-        links = _best_links(links.unionByName(_neighbours_meet(nodes, links, k)), k).checkpoint()
-        before, length = length, links.agg(F.avg("distance")).first()[0]
-        if length > (1 - LEAST_GAIN) * before:
-            break
-    return links
+    """Each node's ``links`` to its ``k`` nearest others as far as NN-descent finds them,
+    from ``node`` and ``vector`` (float array). Rounds end when they no longer bring the
+    neighbours nearer by LEAST_GAIN on average. Every round is checkpointed."""
+    graph = nodes.select("node", "vector", F.array().cast(LINKS).alias("links"))
+    found, length = _first_links(nodes, k), float("inf")
+    while True:
+        graph = _with_best_links(graph, found, k).checkpoint()
+        before, length = length, graph.agg(F.avg(F.aggregate(
+            "links.distance", F.lit(0.0), lambda total, x: total + x))).first()[0] or 0.0
+        if length >= (1 - LEAST_GAIN) * before or not length:
+            return graph
+        found = _neighbours_meet(graph, k)
 
 
 def distance(left: str, right: str) -> Column:
@@ -143,32 +177,33 @@ def distance(left: str, right: str) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
 
 
-def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame,
-         searched: int = SEARCHED) -> DataFrame:
+def walk(graph: DataFrame, starts: DataFrame, searched: int = SEARCHED) -> DataFrame:
     """The ``searched`` nearest nodes that greedy search finds for each query.
 
-    ``starts`` has ``query_id``, the query's ``target`` vector and a ``node`` to
-    start from. Each round follows the links of all kept nodes not yet followed;
-    it ends when the nearest nodes of every query have been followed.
+    ``starts`` has ``query_id``, the query's ``target`` vector and a ``node`` to start
+    from. Each round visits what the nodes kept last link to; it ends when no query keeps
+    another node. Rows of one query stay together, so that a round moves rows twice: to
+    the graph's nodes and back.
     """
-    ends = both_ways(graph).checkpoint()
-    targets = starts.select("query_id", "target").distinct()
-    vectors = nodes.select("node", "vector")
+    places = graph.select("node", "vector", F.col("links.other").alias("others"))
     order = Window.partitionBy("query_id").orderBy("score", "node")
-    kept = starts.join(vectors, "node").select(
-        "query_id", "node", distance("target", "vector").alias("score"),
-        F.lit(False).alias("followed")).checkpoint()
-    while not kept.where("NOT followed").isEmpty():
-        new = (kept.where("NOT followed").join(ends, "node")
-               .select("query_id", F.col("other").alias("node")).distinct()
-               .join(kept.select("query_id", "node"), ["query_id", "node"], "left_anti")
-               .join(vectors, "node").join(targets, "query_id")
-               .select("query_id", "node", distance("target", "vector").alias("score"),
-                       F.lit(False).alias("followed")))
-        kept = (kept.withColumn("followed", F.lit(True)).unionByName(new)
-                .withColumn("place", F.row_number().over(order))
-                .where(F.col("place") <= searched).drop("place").checkpoint())
-    return kept.select("query_id", "node", "score")
+    visits, kept = starts, None
+    while True:
+        seen = visits.join(places, "node").select(
+            "query_id", "target", "node", distance("target", "vector").alias("score"), "others",
+            F.lit(True).alias("new"))
+        if kept is not None:
+            seen = seen.unionByName(kept.withColumn("new", F.lit(False)))
+        kept = (seen.repartition("query_id").groupBy("query_id", "node").agg(
+            F.first("target").alias("target"), F.first("score").alias("score"),
+            F.first("others").alias("others"), F.min("new").alias("new"))
+            .withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= searched).drop("place").checkpoint())
+        if kept.where("new").isEmpty():
+            return kept.select("query_id", "node", "score")
+        visits = (kept.where("new").select("query_id", "target", F.explode("others").alias("node"))
+                  .dropDuplicates(["query_id", "node"])
+                  .join(kept.select("query_id", "node"), ["query_id", "node"], "left_anti"))
 
 
 def nearest(embeddings: DataFrame, queries: Column, k: int = K) -> DataFrame:
@@ -200,7 +235,7 @@ def _nearest_alike(rows: DataFrame, queries: Column, k: int) -> DataFrame:
               .where(F.col("place") <= k + 1).drop("place"))
     starts = members.where(queries).select(F.col("vec_id").alias("query_id"),
                                            F.col("vector").alias("target"), "node")
-    found = walk(neighbour_graph(nodes), nodes, starts, max(SEARCHED, 2 * k))
+    found = walk(neighbour_graph(nodes), starts, max(SEARCHED, 2 * k))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.join(copies, "node").where("vec_id <> query_id")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
