@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickerlens.llm import chat, mixing, near_duplicates, nearest, packing, perplexity, quality, \
     token_store, top_products, url_filter
 from tickerlens.llm.gated_model import GatedModel, Lanes
@@ -318,3 +319,18 @@ def test_language_model_where_ends_are_rare(spark):
     text = " ".join(f"w{i} w{i}" for i in range(2000))
     found = perplexity.scored_documents(_documents(spark, [text, text])).collect()
     assert len(found) == 2 and all(math.isfinite(row.score) for row in found)
+
+
+def test_pipeline_keeps_different_documents(spark, scratch):
+    """Sound documents that share an id, or have none, come out of all stages."""
+    documents, labels = _labelled(spark)
+    random = np.random.default_rng(9)
+    texts = [" ".join(f"word{n}" for n in random.integers(0, 300, 80)) for _ in range(3)]
+    more = spark.createDataFrame([(8000, texts[0], None, None, 500, None), (8000, texts[1], None, None, 500, None),
+                                  (None, texts[2], None, None, 500, None), (None, texts[2], None, None, 500, None)],
+                                 documents.schema)
+    documents.unionByName(more).write.parquet(os.path.join(scratch, "documents.parquet"))
+    labels.write.parquet(os.path.join(scratch, "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, scratch)
+    lengths = sorted(row.length for row in pieces.where("doc_id IS NULL OR doc_id = 8000").collect())
+    assert lengths == sorted(len(ids) for ids in _ids(texts))

@@ -137,17 +137,17 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def grouped(documents: DataFrame, words: int = SHINGLE_WORDS,
-            longest_list: int = LONGEST_LIST) -> DataFrame:
-    """What ``fingerprints`` gives for every row, and as ``group`` the fingerprint that
-    names all those linked to its own."""
-    shared_dir(documents.sparkSession)
-    prints = fingerprints(documents, words).checkpoint()
-    # Equal fingerprints are one node, so a text's copies cost one row of the index.
-    distinct = prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct().checkpoint()
+def grouped(prints: DataFrame, longest_list: int = LONGEST_LIST) -> DataFrame:
+    """For every distinct fingerprint of ``prints`` its ``group``, named by one of the
+    fingerprints linked to it, and as ``first`` the row with the smallest id.
+
+    Equal fingerprints are one node, so a text's copies cost one row here.
+    """
+    distinct = prints.groupBy(F.col("fingerprint").alias("id"), "fingerprint").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")).alias("first")).checkpoint()
     found = components(_links(distinct, longest_list))
-    return prints.join(found.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
-        *prints.columns, F.coalesce("component", "fingerprint").alias("group"))
+    return distinct.join(found, "id", "left").select(
+        "fingerprint", F.coalesce("component", "id").alias("group"), "first")
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
@@ -159,9 +159,13 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
     A null text is empty; texts without words share the fingerprint 0. Repeated rows and
     rows without an id take part, but a group that has none but such rows has a null id.
     """
-    rows = grouped(documents, words, longest_list)
-    named = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(named, "group").select(
+    shared_dir(documents.sparkSession)
+    prints = fingerprints(documents, words).checkpoint()
+    groups = grouped(prints, longest_list)
+    named = groups.groupBy("group").agg(F.min("first").alias("named"))
+    ids = groups.join(named, "group").select(
+        "fingerprint", F.col("named.doc_id").alias("component_id"))
+    return prints.join(ids, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
 
@@ -174,8 +178,9 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents, all columns kept, with one row of each near-duplicate group: that
     with the smallest id. Rows of one id but different texts are different documents."""
-    chosen = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash"))
-    kept = grouped(documents).groupBy("group").agg(chosen.alias("kept")).select(
+    shared_dir(documents.sparkSession)
+    groups = grouped(fingerprints(documents).checkpoint())
+    kept = groups.groupBy("group").agg(F.min("first").alias("kept")).select(
         F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
                             F.xxhash64("text").alias("text_hash"))
