@@ -149,9 +149,9 @@ def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageM
         return None
     sizes = known.groupBy("lang").count()
     share = training_rows / sizes.count()
-    # Each language's part of all hash values, in millionths.
+    # Each language's part of all hash values, in millionths; the model has more of each.
     part = sizes.select("lang", F.ceil(share * 1e6 / F.col("count")).alias("part"))
-    chosen = (known.join(part, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(10 ** 6)) < F.col("part"))
+    chosen = (known.join(F.broadcast(part), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(10 ** 6)) < F.col("part"))
               .groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("known"))
               .select("doc_id", "known.lang", "known.text"))
 
