@@ -22,7 +22,7 @@ from tickerlens.llm.quality import held_out
 BITS = 16
 SIZE = 1 << BITS
 LONGEST = 3
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 EPOCHS = 3
 UNKNOWN = "und"
 
