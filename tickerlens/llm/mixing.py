@@ -44,11 +44,10 @@ def _posteriors(rows: Rows, weights: np.ndarray, bias: np.ndarray) -> np.ndarray
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(texts: pd.Series, labels: np.ndarray, n_domains: int, steps: int = 600,
+def fit(rows: Rows, labels: np.ndarray, n_domains: int, steps: int = 600,
         rate: float = 0.1, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Softmax regression in about ``steps`` steps, so that short tables are gone
     through more often; words seen in under SEEN_IN texts have no weight."""
-    rows = _present(text_features(texts))
     weights, seen = np.zeros((SIZE, n_domains)), np.full((SIZE, n_domains), 1e-3)
     bias = np.log((np.bincount(labels, minlength=n_domains) + 1) / (len(labels) + n_domains))
     known = np.bincount(rows.numbers, minlength=SIZE) >= SEEN_IN
@@ -77,10 +76,23 @@ def membership(documents: DataFrame, labelled: DataFrame, names: list[str],
     chosen = (labelled.where(F.col("domain").isin(names))
               .join(documents.select("doc_id"), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(training_rows))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", "domain").toArrow().to_pandas()
-            .sort_values(["doc_id", "domain"], ignore_index=True))
-    learned = fit(rows["text"], rows["domain"].map(names.index).to_numpy(int), len(names))
+
+    def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = text_features(frame["text"])
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "domain": frame["domain"],
+                                "numbers": np.split(rows.numbers.astype("int32"), rows.starts[1:])})
+
+    found = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .mapInPandas(features, "doc_id bigint, domain string, numbers array<int>")
+             # An id may stand in many rows, so the joined rows are bounded as well.
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "domain", F.xxhash64("numbers"))
+             .limit(training_rows).toArrow().to_pandas()
+             .sort_values(["doc_id", "domain"], ignore_index=True, kind="stable"))
+    sizes = found["numbers"].map(len).to_numpy(np.int64)
+    numbers = np.concatenate([np.zeros(0, np.int64), *found["numbers"]]).astype(np.int64)
+    rows = Rows(numbers, np.ones(len(numbers), np.float32), sizes.cumsum() - sizes, sizes)
+    learned = fit(rows, found["domain"].map(names.index).to_numpy(int), len(names))
     shared = documents.sparkSession.sparkContext.broadcast(learned)
 
     @F.pandas_udf("n_tokens bigint, shares array<double>")

@@ -93,8 +93,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def train(documents: DataFrame, labels: DataFrame,
           training_rows: int = TRAINING_ROWS) -> FactorisationMachine:
-    """Learn from at most ``training_rows`` labelled documents, chosen by a hash of
-    their ids; held-out rows, null labels and null ids are left aside."""
+    """Learn from at most ``training_rows`` labelled rows, chosen by a hash of their
+    ids; held-out rows, null labels and null ids are left aside."""
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .select("doc_id", F.col("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows))
@@ -109,7 +109,10 @@ def train(documents: DataFrame, labels: DataFrame,
 
     found = (documents.select("doc_id", "text", "n_chars").join(F.broadcast(chosen), "doc_id")
              .mapInPandas(features, "doc_id bigint, quality int, numbers array<int>, "
-                                    "values array<float>").toArrow().sort_by("doc_id"))
+                                    "values array<float>")
+             # An id may stand in many rows, so the joined rows are bounded as well.
+             .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("numbers")).limit(training_rows)
+             .toArrow().sort_by("doc_id"))
     sizes = np.diff(found["numbers"].combine_chunks().offsets.to_numpy()) if len(found) else []
     starts = np.concatenate([[0], np.cumsum(sizes)])[:-1].astype(np.int64)
     flat = lambda name: found[name].combine_chunks().flatten().to_numpy()
@@ -134,7 +137,7 @@ def quality_score(machine: FactorisationMachine, text: str = "text",
 
 def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1: good) of every row.
-    Null and empty texts are scored too."""
+    Null and empty texts are scored too, repeated rows each on their own."""
     machine = train(documents, labels)
     return documents.select("doc_id", held_out().alias("held_out"),
                             quality_score(machine).alias("score")).withColumn(
