@@ -23,11 +23,16 @@ RULES = (
     (BLOCK, "net", "/fr/"),
 )
 # One of these rejects an address.
-STRICT_TERMS = ("casino", "escort", "porn", "sex", "spam", "viagra", "warez", "xxx")
+STRICT_TERMS = ("bdsm", "camgirl", "camgirls", "casino", "cialis", "erotic", "erotica", "escort",
+                "escorts", "fetish", "hentai", "keygen", "malware", "milf", "nudes", "phishing",
+                "porn", "porno", "pornstar", "sex", "sexcam", "spam", "viagra", "warez", "xxx")
 # Each of these is harmless alone.
-SOFT_TERMS = ("ads", "adult", "bet", "bets", "bonus", "cheap", "click", "farm", "free", "loan",
-              "pills", "poker", "track", "win", "x")
+SOFT_TERMS = ("ads", "adult", "bet", "bets", "betting", "bonus", "cam", "cheap", "click", "coupon",
+              "crack", "dating", "farm", "free", "gambling", "hookup", "jackpot", "lingerie", "loan",
+              "loans", "lottery", "nude", "payday", "pharmacy", "pills", "poker", "prize", "replica",
+              "roulette", "serial", "sexy", "slots", "torrent", "track", "win", "x")
 SOFT_NEEDED = 2
+MOST_TERMS = 1_000_000
 
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
@@ -70,9 +75,26 @@ def fitting_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]):
     return max(found, key=lambda rule: len(rule[0]), default=None)
 
 
-def judge(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
+def terms_of(vocabulary: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The strict and the soft terms of a table with ``term`` and ``strict``, in lower
+    case. Null and empty terms are left out; a repeated term is strict if any of its
+    rows says so. Every task holds the terms, so more than MOST_TERMS are refused."""
+    rows = (vocabulary.where("term <> ''").groupBy(F.lower("term").alias("term"))
+            .agg(F.coalesce(F.max("strict"), F.lit(False)).alias("strict"))
+            .limit(MOST_TERMS + 1).collect())
+    if len(rows) > MOST_TERMS:
+        raise ValueError(f"a vocabulary may hold at most {MOST_TERMS} terms")
+    return (tuple(sorted(row.term for row in rows if row.strict)),
+            tuple(sorted(row.term for row in rows if not row.strict)))
+
+
+def judge(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES,
+          vocabulary: DataFrame | None = None) -> DataFrame:
     """One verdict for each page: that of the longest fitting rule, else that of
-    the vocabulary. Null and odd addresses hold no term and are allowed."""
+    the vocabulary, a table with ``term`` and ``strict`` (default: the terms above).
+    Null and odd addresses hold no term and are allowed. Repeated pages are judged
+    each on their own."""
+    strict, soft = (STRICT_TERMS, SOFT_TERMS) if vocabulary is None else terms_of(vocabulary)
     by_host: dict[str, list[tuple[str, str]]] = {}
     for verdict, host, path in rules:
         by_host.setdefault(host, []).append((path, verdict))
@@ -82,7 +104,7 @@ def judge(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) ->
         for urls, hosts, paths in columns:
             yield pd.DataFrame(
                 [fitting_rule(host, path, by_host)
-                 or (None, BLOCK if unwanted(url or "") else ALLOW)
+                 or (None, BLOCK if unwanted(url or "", strict, soft) else ALLOW)
                  for url, host, path in zip(urls, hosts, paths)], columns=["rule", "verdict"])
 
     host, path = host_and_path()
