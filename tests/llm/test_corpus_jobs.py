@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -68,6 +69,25 @@ def test_token_shards_round_trip(spark, scratch):
     assert found == expected
 
 
+def test_token_shards_answer_searches(spark, scratch):
+    token_store.write_shards(_documents(spark, ODD_TEXTS), f"{scratch}/shards", shard_tokens=100)
+    own = _ids(ODD_TEXTS)
+    ids = [(one, doc_id, offset) for doc_id, document in enumerate(own)
+           for offset, one in enumerate(document)]
+    often = Counter(one for one, *_ in ids)
+    for token in (0, often.most_common(1)[0][0], min(often, key=often.get), 50_000):
+        found = token_store.find_token(spark, f"{scratch}/shards", token).collect()
+        assert sorted(map(tuple, found)) == [
+            (place, *where) for place, (one, *where) in enumerate(ids) if one == token]
+    counts = token_store.count_tokens(spark, f"{scratch}/shards", [*often, 50_000, 10 ** 6]).collect()
+    assert dict(map(tuple, counts)) == {**often, 50_000: often[50_000], 10 ** 6: 0}
+    wanted = [*range(0, len(ids), 71), len(ids) - 1, len(ids), -1, None, 0]
+    positions = spark.createDataFrame([(place,) for place in wanted], "position bigint")
+    found = token_store.tokens_at(spark, f"{scratch}/shards", positions).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        {(place, ids[place][0]) for place in wanted if place is not None and 0 <= place < len(ids)})
+
+
 @pytest.mark.parametrize("leaf", [3, 1000])
 def test_packing(spark, leaf):
     texts = ODD_TEXTS + ["word " * n for n in range(0, 1200, 60)]
@@ -107,14 +127,14 @@ def test_near_duplicates(spark, longest):
         changed[random.integers(0, 400)] = "other"
         texts += [" ".join(changed)]
     prints = [_simhash(text) for text in texts]
-    group = list(range(len(texts)))
+    group = list(range(len(texts.starts)))
     for _ in texts:
-        for a in range(len(texts)):
-            group[a] = min(group[b] for b in range(len(texts))
+        for a in range(len(texts.starts)):
+            group[a] = min(group[b] for b in range(len(texts.starts))
                            if (prints[a] ^ prints[b]).bit_count() <= 3)
     found = near_duplicates.near_duplicates(_documents(spark, texts), longest_list=longest)
     assert sorted(map(tuple, found.collect())) == [
-        (i, f"{prints[i]:016x}", group[i]) for i in range(len(texts))]
+        (i, f"{prints[i]:016x}", group[i]) for i in range(len(texts.starts))]
     kept = near_duplicates.without_near_duplicates(_documents(spark, texts))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
@@ -170,6 +190,28 @@ def test_url_rules_and_terms(spark):
         list(cases.values())
 
 
+def test_url_terms_equal_a_naive_search(spark):
+    """Addresses made up for the test, judged by a vocabulary of its own."""
+    terms = [("Bad", True), ("bad", False), ("ab", False), ("b", False), ("a-b", False), ("", True),
+             (None, True), ("ba", None)]
+    strict, soft = {"bad"}, {"ab", "b", "a-b", "ba"}
+    random = np.random.default_rng(5)
+    urls = ["x://" + "".join(random.choice(["a", "b", "-", "/", "bad", "B", "1", "é"], 7))
+            for _ in range(400)]
+
+    def words(url):
+        edge = lambda part: not part[:1].isalnum()
+        return {url[i:j] for i in range(len(url)) for j in range(i + 1, min(len(url), i + 3) + 1)
+                if edge(url[i - 1:i] if i else "") and edge(url[j:])}
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    vocabulary = spark.createDataFrame(terms, "term string, strict boolean")
+    found = url_filter.judge(pages, (), vocabulary).orderBy("page_id").collect()
+    expected = ["block" if words(url.lower()) & strict or len(words(url.lower()) & soft) > 1
+                else "allow" for url in urls]
+    assert [row.verdict for row in found] == expected and len(set(expected)) == 2
+
+
 def _embeddings(spark, count=700):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(count, 8)).astype(np.float32)
@@ -242,6 +284,35 @@ def test_quality_of_held_out_documents(spark):
     assert quality.good_documents(documents, labels).columns == documents.columns
 
 
+def test_pairs_of_a_factorisation_machine():
+    """The linear-time margin equals a loop over all pairs of features."""
+    random = np.random.default_rng(2)
+    rows = quality.document_features(pd.Series(["a b b c", None, "d a"]), pd.Series([7, None, 3]))
+    size = quality.SIZE + quality.LENGTH_LEVELS
+    machine = quality.FactorisationMachine(0.3, random.normal(size=size), random.normal(size=(size, 4)))
+    for text, start in enumerate(rows.starts):
+        end = start + rows.sizes()[text]
+        own = list(zip(rows.numbers[start:end], rows.values[start:end]))
+        expected = 0.3 + sum(machine.weights[i] * x for i, x in own) + sum(
+            machine.vectors[i] @ machine.vectors[j] * x * y
+            for place, (i, x) in enumerate(own) for j, y in own[place + 1:])
+        assert machine.margins(rows)[0][text] == pytest.approx(expected, rel=1e-4)
+
+
+def test_repeated_ids_stay_within_the_training_rows(spark, monkeypatch):
+    """One labelled id in many rows can't send more than the stated rows to the driver."""
+    documents = _documents(spark, ["good words"] * 40).withColumn("doc_id", F.lit(1).cast("bigint"))
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int")
+    sizes = []
+    monkeypatch.setattr(quality, "fit", lambda rows, *_: sizes.append(len(rows.starts)))
+    quality.train(documents, labels, training_rows=8)
+    fit = mixing.fit
+    monkeypatch.setattr(mixing, "fit", lambda rows, *rest: sizes.append(len(rows.starts)) or
+                        fit(rows, *rest, steps=1))
+    mixing.membership(documents, mixing.domains(labels), ["sound", "weak"], training_rows=8)
+    assert sizes == [8, 8]
+
+
 def test_rates_meet_the_targets(spark):
     random = np.random.default_rng(2)
     shares = random.dirichlet([0.05, 0.05, 0.05], 900)
@@ -268,7 +339,7 @@ def test_mix_keeps_sound_texts(spark):
 def test_labels_without_documents_take_no_room(spark, monkeypatch):
     learned = []
     fit = mixing.fit
-    monkeypatch.setattr(mixing, "fit", lambda texts, *rest: learned.append(len(texts)) or
+    monkeypatch.setattr(mixing, "fit", lambda texts, *rest: learned.append(len(texts.starts)) or
                         fit(texts, *rest, steps=1))
     labels = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("sound").alias("domain"))
     mixing.membership(_documents(spark, ["some text"] * 20), labels, ["sound"], 20)

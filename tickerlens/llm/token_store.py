@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -107,6 +108,81 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     "n_tokens", "ids_crc32"))
 
 
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """How often each of ``tokens`` occurs in the stored corpus, by rank alone: no
+    shard is unpacked. A token that never occurs has 0, an empty store no rows."""
+    wanted = sorted(set(tokens))
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                matrix = WaveletMatrix.from_bytes(row["n_tokens"], row["zeros"], row["planes"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(wanted, pa.int64()),
+                     pa.array([matrix.count(token) for token in wanted], pa.int64())],
+                    ["token", "occurrences"])
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).select("n_tokens", "zeros", "planes")
+    return (shards.mapInArrow(counts, "token bigint, occurrences bigint")
+            .groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of a token: its ``position`` in the corpus, the document and
+    the ``offset`` there, found by select in the compressed shards."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                matrix = WaveletMatrix.from_bytes(row["n_tokens"], row["zeros"], row["planes"])
+                number = matrix.count(token)
+                places = np.fromiter((matrix.find(token, n) for n in range(number)), np.int64, number)
+                sizes = np.array(row["doc_tokens"], np.int64)
+                ends = sizes.cumsum()
+                documents = np.searchsorted(ends, places, side="right")
+                same = lambda value: pa.array(np.full(number, value, np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [same(row["part"]), same(row["shard"]), pa.array(places),
+                     pa.array(row["doc_ids"], pa.int64()).take(pa.array(documents)),
+                     pa.array(places - (ends - sizes)[documents])],
+                    ["part", "shard", "place", "doc_id", "offset"])
+
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    return (shards.mapInArrow(occurrences, "part int, shard int, place bigint, doc_id bigint, "
+                                           "offset bigint")
+            .join(shard_starts(shards), ["part", "shard"])
+            .select((F.col("shard_start") + F.col("place")).alias("position"), "doc_id", "offset"))
+
+
+def tokens_at(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
+    """The token at each distinct ``position`` of the corpus; positions outside it
+    give no row. Shards without a wanted position are not sent anywhere."""
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    stretch = lambda position: F.floor(position / F.lit(SHARD_TOKENS))
+    start, end = F.col("shard_start"), F.col("shard_start") + F.col("n_tokens")
+    # Shards and positions meet by equal stretches of the corpus, then exactly.
+    covered = (shard_starts(shards).join(shards.select("part", "shard", "n_tokens"), ["part", "shard"])
+               .withColumn("stretch", F.explode(F.sequence(stretch(start), stretch(end - 1)))))
+    wanted = (positions.select(F.col("position").cast("bigint").alias("position")).distinct()
+              .withColumn("stretch", stretch(F.col("position"))).join(covered, "stretch")
+              .where((F.col("position") >= start) & (F.col("position") < end))
+              .select("part", "shard", "position", (F.col("position") - start).alias("place")))
+
+    def read(shard: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+        tokens = []
+        if len(places):
+            row = shard.iloc[0]
+            matrix = WaveletMatrix.from_bytes(int(row["n_tokens"]), row["zeros"], row["planes"])
+            tokens = [matrix.access(place) for place in places["place"]]
+        return pd.DataFrame({"position": places["position"], "token": tokens}, dtype="int64")
+
+    used = (spark.read.schema(SHARD_SCHEMA).parquet(path)
+            .select("part", "shard", "n_tokens", "zeros", "planes")
+            .join(wanted.select("part", "shard").distinct(), ["part", "shard"], "left_semi"))
+    return (used.groupBy("part", "shard").cogroup(wanted.groupBy("part", "shard"))
+            .applyInPandas(read, "position bigint, token bigint"))
+
+
 def token_store_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the token ids of all documents and read every document back."""
     path = new_work_dir(spark, "token-shards")
