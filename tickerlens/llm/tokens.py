@@ -1,8 +1,9 @@
 """Token ids of whole texts from a ready-made byte-level BPE tokenizer file.
 
-The tokenizer never joins a word to the blank before the next one, so a text is
-cut in front of each single blank and the ids of every piece are remembered.
-The result equals encoding the text in one go, several times faster.
+The tokenizer never joins a word to the white space before the next one, so a
+text is cut in front of each single blank or line end and the ids of every piece
+are remembered. The result equals encoding the text in one go, several times
+faster.
 """
 
 from __future__ import annotations
@@ -11,20 +12,20 @@ import functools
 import os
 import re
 from array import array
-from collections import ChainMap
 from collections.abc import Iterable
 
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+BLANK = "\u0120"
 REMEMBERED_PIECES = 600_000
 LONGEST_REMEMBERED = 64
 
-_BLANK_AFTER_SPACE = re.compile(r"\s ")
-_BEFORE_BLANK = re.compile(r"(?<=\S)(?= )")
-# A word that ends in an ASCII letter, and the stops after it: never one token.
-_STOPS = re.compile(r"(\w*[A-Za-z])([.,!%&$#*|]+)")
+_WIDE_SPACE = re.compile(r"\s[ \n]")
+_SINGLE_SPACE = re.compile(r"(?<=\S)(?:(?= \S)|(?=\n\S))")
+_STOPS = ".,!%&$#*|"
+_LAST_LATIN = "\u024f"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -36,15 +37,23 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 def _pieces(text: str) -> tuple[str, list[str]]:
-    """The text before its first cut, and the later pieces without the blank
-    that each begins with. Runs of white space are never cut apart."""
-    if _BLANK_AFTER_SPACE.search(text):
-        head, *rest = _BEFORE_BLANK.split(text)
-        return head, [piece[1:] for piece in rest]
-    head, *rest = text.split(" ")
+    """The text before its first cut, and the later pieces. A piece that follows a
+    blank comes without it, one that follows a line end begins with the line end.
+    Runs of white space are never cut apart."""
+    if _WIDE_SPACE.search(text):
+        head, *rest = _SINGLE_SPACE.split(text)
+        return head, [piece.removeprefix(" ") for piece in rest]
+    head, *rest = text.replace("\n", " \n").split(" ")
     return head, rest
 
 
+def _without_stops(piece: str) -> str:
+    """The piece up to the stops at its end, if a Latin letter stands before them:
+    the two are never one token."""
+    word = piece.rstrip(_STOPS)
+    return word if word and word[-1] <= _LAST_LATIN and word[-1].isalpha() else piece
+
+
 class Encoder:
     """Encodes texts to bytes: each id a little-endian unsigned 32-bit integer."""
 
@@ -53,34 +62,50 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Words of A-Z alone are one unit to the tokenizer, so they go straight to
+        its merge rules, which write the blank before a word as BLANK."""
+        plain = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
+        merged = self._model.tokenize
+        found = {piece: array("I", [token.id for token in merged(BLANK + piece)]).tobytes()
+                 for piece in plain}
+        others = [piece for piece in pieces if piece not in found]
+        found.update(zip(others, self._encode(
+            [piece if piece[:1] == "\n" else " " + piece for piece in others])))
+        return found
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
         cut = [_pieces(text or "") for text in texts]
+        # A small table of this group's pieces: looking up each occurrence in the
+        # large one would mostly wait for memory.
+        pieces = set().union(*(rest for _, rest in cut))
+        ids = dict(zip(pieces, map(self._known.get, pieces)))
+        self._add_new(ids, [piece for piece, found in ids.items() if found is None])
+        heads = self._encode([head for head, _ in cut])
+        return [head + b"".join(map(ids.__getitem__, rest))
+                for head, (_, rest) in zip(heads, cut)]
+
+    def _add_new(self, ids: dict[str, bytes], new: list[str]) -> None:
+        """Encode the pieces ``new`` into ``ids`` and remember them while there is room."""
         known = self._known
-        found = {piece: _STOPS.fullmatch(piece) for piece in
-                 set().union(*(set(rest).difference(known) for _, rest in cut))}
-        words = {match[1] for match in found.values() if match}
-        new = [*words.difference(known), *(piece for piece, match in found.items() if not match)]
-        fresh = dict(zip(new, self._encode([" " + piece for piece in new])))
-        ends = {match[2] for match in found.values() if match}
-        ends = dict(zip(ends, self._encode(list(ends))))
-        for piece, match in found.items():
-            if match:
-                word = match[1]
-                fresh[piece] = (known.get(word) or fresh[word]) + ends[match[2]]
+        words = {piece: _without_stops(piece) for piece in new}
+        fresh = [word for word in set(words.values()) if word not in known]
+        found = self._encode_pieces(fresh)
+        stops = list({piece[len(word):] for piece, word in words.items()})
+        ends = dict(zip(stops, self._encode(stops)))
+        for piece, word in words.items():
+            ids[piece] = found[piece] = (found.get(word) or known[word]) + ends[piece[len(word):]]
         if len(known) < REMEMBERED_PIECES:
-            known.update((piece, ids) for piece, ids in fresh.items()
+            known.update((piece, one) for piece, one in found.items()
                          if len(piece) <= LONGEST_REMEMBERED)
-        lookup = ChainMap(known, fresh) if any(piece not in known for piece in fresh) else known
-        heads = self._encode([head for head, _ in cut])
-        return [head + b"".join(map(lookup.__getitem__, rest))
-                for head, (_, rest) in zip(heads, cut)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -89,7 +114,7 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def encoded(definition: str, texts: list[str | None], group: int = 256) -> Iterable[bytes]:
+def encoded(definition: str, texts: list[str | None], group: int = 1024) -> Iterable[bytes]:
     """Each text's ids with the end id appended, a group of texts at a time."""
     end = np.array([END_ID], "<u4").tobytes()
     for start in range(0, len(texts), group):
