@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 K = 10
 SCALE = 1024
-CANDIDATES = 16_384
-QUERIES = 2_048
+# So few that the lists fit into a processor's cache, where a query reads them fastest.
+CANDIDATES = 4_096
+# Searching a block for this many queries takes several times as long as sorting it.
+QUERIES = 128
+MOST_TASKS = 100_000
 DEPTHS = (1 / 16, 1 / 4, 1 / 2, 3 / 4)
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
@@ -39,8 +42,11 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable").T
-        self.values = np.take_along_axis(self.vectors.T, self.lists, axis=1).astype(float)
+        lists = np.argsort(self.vectors, axis=0, kind="stable").T
+        values = np.take_along_axis(self.vectors.T, lists, axis=1).astype(float)
+        # Each list from its smallest and from its largest value.
+        self.lists = np.stack([lists, lists[:, ::-1]])
+        self.values = np.stack([values, values[:, ::-1]])
 
     def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
         """The rows that may be among the best ``k``, found by reading the lists."""
@@ -49,21 +55,21 @@ class SortedLists:
             return np.arange(size)
         weights = query[used].astype(float)
         # Read in descending order of what a component adds to the score.
-        lists = np.where(weights[:, None] > 0, self.lists[used, ::-1], self.lists[used])
-        gains = np.where(weights[:, None] > 0, self.values[used, ::-1], self.values[used])
-        gains = gains * weights[:, None]
-        known, missing, read = np.zeros(size), np.full(size, gains[:, -1].sum()), 0
+        side = (weights > 0).astype(int)
+        last = self.values[side, used, -1] * weights
+        known, missing, read = np.zeros(size), np.full(size, last.sum()), 0
         met = np.zeros((size, len(used)), np.float32)
         for depth in DEPTHS:
             end = max(k, int(size * depth))
-            rows, added = lists[:, read:end].ravel(), gains[:, read:end]
+            rows = self.lists[side, used, read:end].ravel()
+            added = self.values[side, used, read:end] * weights[:, None]
             known += np.bincount(rows, added.ravel(), size)
             # What is not read yet adds at least the list's last value.
-            missing -= np.bincount(rows, np.repeat(gains[:, -1], end - read), size)
+            missing -= np.bincount(rows, np.repeat(last, end - read), size)
             met[rows, np.repeat(np.arange(len(used)), end - read)] = 1
             read = end
             least = np.partition(known + missing, size - k)[size - k]
-            next_gains = gains[:, read]
+            next_gains = self.values[side, used, read] * weights
             if next_gains.sum() < least:
                 most = known + next_gains.sum() - met @ next_gains
                 # Rounding of the sums is far below half a point.
@@ -96,7 +102,8 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = K,
 
     def dealt(rows: DataFrame, own: str, number: int, other: str, others: int) -> DataFrame:
         return (one(rows).withColumn("size", F.size("vector"))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(number)))
+                # Of one type on both sides, or equal blocks would hash to different tasks.
+                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(number)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     def search(block_rows: pd.DataFrame, query_rows: pd.DataFrame) -> pd.DataFrame:
@@ -110,9 +117,12 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = K,
             {"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     cell = ["size", "block", "query_block"]
-    found = (dealt(candidates, "block", blocks, "query_block", query_blocks).groupBy(*cell)
-             .cogroup(dealt(queries, "query_block", query_blocks, "block", blocks).groupBy(*cell))
-             .applyInPandas(search, FOUND))
+    # A stated number of partitions: the pairs of blocks are small but take long, and
+    # Spark would merge them into few tasks by their size.
+    tasks = min(blocks * query_blocks, MOST_TASKS)
+    met = dealt(candidates, "block", blocks, "query_block", query_blocks).repartition(tasks, *cell)
+    asked = dealt(queries, "query_block", query_blocks, "block", blocks).repartition(tasks, *cell)
+    found = met.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInPandas(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
