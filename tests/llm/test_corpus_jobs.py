@@ -379,6 +379,34 @@ def test_language_model_learns_from_every_word():
     assert (model.gates[:400] != before[:400]).any(axis=1).all()
 
 
+def test_language_model_slopes_are_those_of_its_loss():
+    text = np.append(np.random.default_rng(2).integers(0, 31, 25), 29).astype(np.int32)
+    model, lanes = GatedModel.start(np.arange(30, 0, -1.0), 5.0), Lanes.of([text], 29)
+    model.classes[:, :-1] *= 30
+    model.words[:, :-1] *= 30
+    weights, names = model.flat(), ("gates", "state", "classes", "words")
+    squares = {name: np.full(getattr(model, name).shape, 1e-12, np.float32) for name in names}
+    model.with_weights(weights).train(lanes, squares)
+    for name, square in squares.items():
+        place = np.unravel_index(square.argmax(), square.shape)
+        losses = []
+        for change in (0.01, -0.01):
+            moved = model.with_weights(weights)
+            getattr(moved, name)[place] += change
+            losses.append(-moved.log_probabilities(lanes).astype(float).mean())
+        assert abs(losses[0] - losses[1]) / 0.02 == pytest.approx(math.sqrt(square[place]), rel=0.02)
+
+
+def test_language_model_stays_finite_with_large_weights():
+    text = np.arange(30, dtype=np.int32)
+    model = GatedModel.start(np.ones(30), 1.0)
+    model.classes[1:, -1] += 500
+    model.words[::2, -1] -= 500
+    model.train(Lanes.of([text], 29), {})
+    assert np.isfinite(model.flat()).all()
+    assert np.isfinite(model.log_probabilities(Lanes.of([text], 29))).all()
+
+
 def test_vocabulary_grows_and_keeps_the_end(spark):
     counts = spark.createDataFrame([(f"w{i}".encode(), 1000) for i in range(5000)] + [(b"", 1)],
                                    "word binary, n bigint")

@@ -18,15 +18,39 @@ LANES = 512
 WINDOW = 32
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+def _with_one(states: np.ndarray) -> np.ndarray:
+    """A last column of ones, which meets the bias."""
+    return np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
 
 
-def _log_shares(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Logarithms of softmax, one column for each state."""
-    logits = weights @ states.T + bias[:, None]
-    logits -= logits.max(axis=0)
-    return logits - np.log(np.exp(logits).sum(axis=0))
+def _logits(states: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One row for each state. Softmax only needs its rows' maxima taken off where the
+    exponentials would leave the range of floats."""
+    logits = states @ weights.T
+    if max(logits.max(), -logits.min()) > 60:
+        logits -= logits.max(axis=1, keepdims=True)
+    return logits
+
+
+def _exp_sums(logits: np.ndarray) -> np.ndarray:
+    """Turns the logits into their exponentials and returns each row's sum."""
+    return np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32)
+
+
+def _log_shares(states: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each state the logarithm of the chosen row's share in softmax."""
+    logits = _logits(states, weights)
+    picked = logits[np.arange(len(chosen)), chosen]
+    return picked - np.log(_exp_sums(logits))
+
+
+def _slopes(states: np.ndarray, weights: np.ndarray, chosen: np.ndarray,
+            total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the mean loss over ``total`` words: of the weights, and of the states."""
+    off = _logits(states, weights)
+    off *= (1 / (_exp_sums(off) * np.float32(total)))[:, None]
+    off.ravel()[np.arange(0, off.size, len(weights)) + chosen] -= np.float32(1 / total)
+    return off.T @ states, off @ weights
 
 
 @dataclass
@@ -79,14 +103,13 @@ class Lanes:
 @dataclass
 class GatedModel:
     """``gates`` has what each previous word adds to the three gates, its last row
-    serving words outside the vocabulary. ``bounds`` are the classes' first words."""
+    serving words outside the vocabulary. ``classes`` and ``words`` end with the bias.
+    ``bounds`` are the classes' first words."""
 
     gates: np.ndarray
     state: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     words: np.ndarray
-    word_bias: np.ndarray
     bounds: np.ndarray
 
     @classmethod
@@ -100,25 +123,30 @@ class GatedModel:
         bounds = np.unique([0, *np.searchsorted(reach, ends), size])
         masses = [others + 1, *(counts[a:b].sum() + 1 for a, b in zip(bounds, bounds[1:]))]
         small = lambda *shape: random.standard_normal(shape, np.float32) * np.float32(0.1)
+        biased = lambda weights, shares: np.column_stack([weights, np.log(shares)]).astype(np.float32)
         return cls(small(size + 1, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN),
-                   small(len(bounds), HIDDEN) / 10, np.log(masses).astype(np.float32),
-                   small(size, HIDDEN) / 10, np.log(counts + 1.0).astype(np.float32), bounds)
-
-    def _advance(self, hidden: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, ...]:
-        given, own = self.gates[previous], hidden @ self.state
-        both = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
-        keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-        fresh = 2 * _sigmoid(2 * (given[:, 2 * HIDDEN:] + reset * own[:, 2 * HIDDEN:])) - 1
-        return fresh + keep * (hidden - fresh), keep, reset, fresh, own[:, 2 * HIDDEN:]
-
-    def _by_class(self, word: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-        """Each word's class, and for every class met in the vocabulary its places."""
+                   biased(small(len(bounds), HIDDEN) / 10, masses),
+                   biased(small(size, HIDDEN) / 10, counts + 1.0), bounds)
+
+    def _advance(self, hidden: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
+        own = hidden @ self.state
+        both = np.tanh((given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN]) * np.float32(0.5))
+        both += 1
+        both *= np.float32(0.5)
+        keep, reset, own = both[:, :HIDDEN], both[:, HIDDEN:], own[:, 2 * HIDDEN:]
+        fresh = np.tanh(given[:, 2 * HIDDEN:] + reset * own)
+        return fresh + keep * (hidden - fresh), keep, reset, fresh, own
+
+    def _by_class(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, ...]]]:
+        """Each word's class, an order of the words by class, and for every class met in
+        the vocabulary its first word, its end, and where it starts and stops in the order."""
         kind = np.where(word >= len(self.words), 0,
                         np.searchsorted(self.bounds, word, side="right"))
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(len(self.bounds) + 1))
-        return kind, [(c, order[cuts[c]:cuts[c + 1]]) for c in range(1, len(self.bounds))
-                      if cuts[c] < cuts[c + 1]]
+        order = np.argsort(kind.astype(np.int16), kind="stable")
+        cuts = np.cumsum(np.bincount(kind, minlength=len(self.bounds))).tolist()
+        bounds = self.bounds.tolist()
+        return kind, order, [part for part in zip(bounds, bounds[1:], cuts, cuts[1:])
+                             if part[2] < part[3]]
 
     def log_probabilities(self, lanes: Lanes, words: int = 1 << 14) -> np.ndarray:
         """Natural logarithm of each word's probability given all before it in its
@@ -133,17 +161,17 @@ class GatedModel:
             states = np.empty((stop - start, width, HIDDEN), np.float32)
             for t in range(start, stop):
                 hidden = hidden * ~lanes.begins[t][:, None]
-                hidden = self._advance(hidden, lanes.previous[t])[0]
+                hidden = self._advance(hidden, self.gates[lanes.previous[t]])[0]
                 states[t - start] = hidden
             word = lanes.word[start:stop].ravel()
             there = np.flatnonzero(word >= 0)
-            word, states = word[there], states.reshape(-1, HIDDEN)[there]
-            kind, groups = self._by_class(word)
-            logs = _log_shares(states, self.classes, self.class_bias)[kind, np.arange(len(word))]
-            for c, places in groups:
-                a, b = self.bounds[c - 1], self.bounds[c]
-                inner = _log_shares(states[places], self.words[a:b], self.word_bias[a:b])
-                logs[places] += inner[word[places] - a, np.arange(len(places))]
+            kind, order, parts = self._by_class(word[there])
+            there, kind = there[order], kind[order]
+            word, states = word[there], _with_one(states.reshape(-1, HIDDEN)[there])
+            logs = _log_shares(states, self.classes, kind)
+            for a, b, first, last in parts:
+                logs[first:last] += _log_shares(states[first:last], self.words[a:b],
+                                                word[first:last] - a)
             found[start:stop].ravel()[there] = logs
         return found
 
@@ -155,56 +183,53 @@ class GatedModel:
         length, width = lanes.word.shape
         hidden = np.zeros((width, HIDDEN), np.float32)
         for start in range(0, length, window):
-            trace = []
-            for t in range(start, min(length, start + window)):
-                before = hidden * ~lanes.begins[t][:, None]
-                hidden, *gates = self._advance(before, lanes.previous[t])
-                trace.append((before, hidden, *gates))
-            self._learn(lanes, start, trace, seen, rate)
-
-    def _learn(self, lanes: Lanes, start: int, trace: list, seen: dict, rate: float) -> None:
-        steps, width = len(trace), lanes.word.shape[1]
-        word = lanes.word[start:start + steps].ravel()
+            stop = min(length, start + window)
+            goes_on = (~lanes.begins[start:stop, :, None]).astype(np.float32)
+            trace = np.empty((6, stop - start, width, HIDDEN), np.float32)
+            for t, given in enumerate(self.gates[lanes.previous[start:stop]]):
+                before = hidden * goes_on[t]
+                hidden, *gates = self._advance(before, given)
+                for kept, part in zip(trace, (before, hidden, *gates)):
+                    kept[t] = part
+            self._learn(lanes.word[start:stop].ravel(), lanes.previous[start:stop].ravel(),
+                        goes_on, trace, seen, rate)
+
+    def _learn(self, word: np.ndarray, previous: np.ndarray, goes_on: np.ndarray,
+               trace: np.ndarray, seen: dict, rate: float) -> None:
+        before, after, keep, reset, fresh, own = trace
         there = np.flatnonzero(word >= 0)
-        word = word[there]
-        states = np.concatenate([step[1] for step in trace])[there]
-        kind, groups = self._by_class(word)
-        off = np.exp(_log_shares(states, self.classes, self.class_bias))
-        off[kind, np.arange(len(word))] -= 1
-        off /= len(word)
-        pull = off.T @ self.classes
+        kind, order, parts = self._by_class(word[there])
+        there, kind = there[order], kind[order]
+        word, states = word[there], _with_one(after.reshape(-1, HIDDEN)[there])
         step = lambda *slope: self._step(seen, rate, *slope)
-        step("classes", slice(None), off @ states)
-        step("class_bias", slice(None), off.sum(axis=1))
-        for c, places in groups:
-            a, b = self.bounds[c - 1], self.bounds[c]
-            off = np.exp(_log_shares(states[places], self.words[a:b], self.word_bias[a:b]))
-            off[word[places] - a, np.arange(len(places))] -= 1
-            off /= len(word)
-            pull[places] += off.T @ self.words[a:b]
-            step("words", slice(a, b), off @ states[places])
-            step("word_bias", slice(a, b), off.sum(axis=1))
-        pulls = np.zeros((steps * width, HIDDEN), np.float32)
-        pulls[there] = pull
-        pulls = pulls.reshape(steps, width, HIDDEN)
-        back, given = np.zeros((width, HIDDEN), np.float32), np.empty(
-            (steps, width, 3 * HIDDEN), np.float32)
-        state = np.zeros_like(self.state)
-        for t in reversed(range(steps)):
-            before, _, keep, reset, fresh, own = trace[t]
-            back = back + pulls[t]
-            new = back * (1 - keep) * (1 - fresh ** 2)
-            gate = back * (before - fresh) * keep * (1 - keep)
-            opened = new * own * reset * (1 - reset)
-            given[t] = np.concatenate([gate, opened, new], axis=1)
-            through = np.concatenate([gate, opened, new * reset], axis=1)
-            state += before.T @ through
-            back = (back * keep + through @ self.state.T) * ~lanes.begins[start + t][:, None]
-        previous = lanes.previous[start:start + steps].ravel()
+        slope, pull = _slopes(states, self.classes, kind, len(word))
+        step("classes", slice(None), slope)
+        for a, b, first, last in parts:
+            slope, inner = _slopes(states[first:last], self.words[a:b], word[first:last] - a, len(word))
+            pull[first:last] += inner
+            step("words", slice(a, b), slope)
+        pulls = np.zeros((len(previous), HIDDEN), np.float32)
+        pulls[there] = pull[:, :HIDDEN]
+        pulls = pulls.reshape(after.shape)
+        # What a slope of the new state is multiplied by on its way to each gate.
+        new = (1 - keep) * (1 - fresh ** 2)
+        gates = np.concatenate([(before - fresh) * keep * (1 - keep),
+                                new * own * reset * (1 - reset), new * reset], axis=2)
+        back, back_state = np.zeros_like(pulls[0]), np.ascontiguousarray(self.state.T)
+        for t in reversed(range(len(pulls))):
+            back += pulls[t]
+            pulls[t] = back
+            gates[t] *= np.concatenate([back, back, back], axis=1)
+            back *= keep[t]
+            back += gates[t] @ back_state
+            back *= goes_on[t]
+        state = before.reshape(-1, HIDDEN).T @ gates.reshape(-1, 3 * HIDDEN)
+        gates[:, :, 2 * HIDDEN:] = pulls * new
         order = np.argsort(previous, kind="stable")
-        used, first = np.unique(previous[order], return_index=True)
+        ordered = previous[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         step("state", slice(None), state)
-        step("gates", used, np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first, axis=0))
+        step("gates", ordered[first], np.add.reduceat(gates.reshape(-1, 3 * HIDDEN)[order], first, axis=0))
 
     def _step(self, seen: dict, rate: float, name: str, rows: slice | np.ndarray,
               slope: np.ndarray) -> None:
@@ -212,9 +237,12 @@ class GatedModel:
         weights = getattr(self, name)
         if name not in seen:
             seen[name] = np.full(weights.shape, 1e-7, np.float32)
-        total = seen[name][rows] + slope ** 2
+        total = slope * slope
+        total += seen[name][rows]
         seen[name][rows] = total
-        weights[rows] -= rate * slope / np.sqrt(total)
+        slope /= np.sqrt(total, out=total)
+        slope *= np.float32(rate)
+        weights[rows] -= slope
 
     def flat(self) -> np.ndarray:
         """All weights in one row, for averaging."""
