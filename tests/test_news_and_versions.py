@@ -203,6 +203,25 @@ def test_rewritten_headlines_find_nearly_all_pairs(spark, scratch):
     assert len(pairs) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("shared, own", [(6, 2), (15, 5), (45, 15)])
+def test_headlines_just_similar_enough_are_kept(spark, shared, own):
+    """Short titles and long ones, whose overlap is 0.6 exactly."""
+    titles = [" ".join([*(f"s{pair}x{i}" for i in range(shared)), *(f"{side}{pair}x{i}" for i in range(own))])
+              for pair in range(40) for side in "ab"]
+    corpus = spark.createDataFrame(list(enumerate(titles)), "article_id bigint, title string")
+    found = headlines.similar_headlines(headlines.headline_forms(corpus)).collect()
+    assert all(row.article_id_a // 2 == row.article_id_b // 2 for row in found)
+    assert {row.similarity for row in found} == {0.6} and len(found) >= 36
+
+
+def test_unlike_headlines_are_dropped_by_the_join(spark):
+    """Wordings that merely meet are never shuffled as pairs."""
+    corpus = spark.createDataFrame([(1, "chip maker up"), (2, "chip maker down")], "article_id bigint, title string")
+    pairs = headlines.similar_headlines(headlines.headline_forms(corpus))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join Inner" in line and "bit_count" in line for line in plan.splitlines())
+
+
 def test_index_built_in_instalments(spark, scratch):
     root = data_root("sf0.01")
     corpus, symbols = tables.news_corpus(spark, root), tables.tickers(spark, root)
