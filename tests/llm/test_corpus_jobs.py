@@ -17,7 +17,7 @@ import corpus_pipeline
 from tickerlens.llm import chat, mixing, near_duplicates, nearest, packing, perplexity, quality, \
     token_store, top_products, url_filter
 from tickerlens.llm.gated_model import GatedModel, Lanes
-from tickerlens.llm.tokens import encoded, tokenizer_json
+from tickerlens.llm.tokens import Encoder, encoded, tokenizer_json
 from tickerlens.llm.wavelet import WaveletMatrix
 
 ODD_TEXTS = [None, "", " ", "a  b", "\n  b \n\n c", " x   y ", "a\t b,c. d", "it's <|endoftext|> ok",
@@ -47,6 +47,18 @@ def test_pieces_encode_like_whole_texts():
     assert found == _ids(ODD_TEXTS)
 
 
+def test_words_go_straight_to_the_merge_rules(monkeypatch):
+    texts = ["A señor, Größe!\nÉté the\nend.", "the  señor\n\nGröße the. end", None, "É"]
+    encoder, whole = Encoder(tokenizer_json()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: whole.extend(texts) or encode(texts))
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() + [0] for ids in encoder.encode(texts)]
+        assert found == _ids(texts)
+    # Only first pieces, empty ones and stops take the longer way.
+    assert set(whole) == {"A", "the  señor\n\nGröße", "", "É", " ", ",", "!", "."}
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 1, 5, 70_000, 0, 5], list(range(700)) * 3])
 def test_wavelet_matrix(values):
     values = np.array(values, np.int64)
