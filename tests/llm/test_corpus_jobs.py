@@ -409,6 +409,18 @@ def test_language_model_slopes_are_those_of_its_loss():
         assert abs(losses[0] - losses[1]) / 0.02 == pytest.approx(math.sqrt(square[place]), rel=0.02)
 
 
+def test_language_model_finds_words_by_few_choices():
+    counts = 1e6 / np.arange(1, 5001)
+    model = GatedModel.start(counts, 5.0)
+    choices = np.count_nonzero(model.cuts, axis=0)
+    assert len(model.bounds) + choices @ counts / counts.sum() < 30 and choices.max() < 20
+    # All words and the group of unknown ones share a probability of one.
+    model.words[:, :-1] *= 30
+    lanes = Lanes.of([np.array([word, 0], np.int32) for word in range(5001)], 0)
+    first = model.log_probabilities(lanes)[lanes.begins]
+    assert np.exp(first.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_language_model_stays_finite_with_large_weights():
     text = np.arange(30, dtype=np.int32)
     model = GatedModel.start(np.ones(30), 1.0)

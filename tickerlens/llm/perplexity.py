@@ -11,10 +11,13 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ VOCABULARY_GROWTH = 8
 COMMON_WORDS = 250_000
 TRAINING_LANES = 64
 LEARNED_TOGETHER = 1_000_000
-GROUPS = 16
+AVERAGED_TOGETHER = 256
 SLICE = 1 << 16
 SCORED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
           "model double, outside bigint, words array<binary>, times array<int>")
@@ -39,33 +42,40 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
 
-def words(text: bytes | None) -> list[bytes]:
-    """A-Z lower-cased, split at ASCII white space, and the end."""
-    return [*(text or b"").lower().split(), END]
+def word_lists(texts: pa.Array, rows: int = 1000) -> Iterator[pa.ListArray]:
+    """Each text's words, A-Z lower-cased and split at ASCII white space, and the end;
+    some ``rows`` at a time."""
+    for start in range(0, len(texts), rows):
+        # Only ASCII bytes matter here, so the text need not be valid UTF-8.
+        part = pc.fill_null(texts.slice(start, rows), b"").view(pa.string())
+        part = pc.ascii_trim_whitespace(pc.ascii_lower(part))
+        # Splitting leaves an empty word after the last space, which is the end.
+        closed = pc.binary_join_element_wise(part, "", " ")
+        yield pc.ascii_split_whitespace(pc.if_else(pc.equal(part, ""), part, closed))
+
+
+def _training_texts(batch: pa.RecordBatch) -> pa.Array:
+    learned = [not is_held_out(doc_id) for doc_id in batch.column("doc_id").to_pylist()]
+    return batch.column("text").filter(pa.array(learned, pa.bool_()))
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
     """``word`` and ``n``, its count in the training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if not is_held_out(doc_id):
-                    total.update(words(text.as_py()))
-            # Counts are added up later, so they can leave before memory fills.
-            if len(total) > 1_000_000:
-                yield _count_rows(total)
-                total = Counter()
-        yield _count_rows(total)
+            found = pa.chunked_array([own.flatten() for own in word_lists(_training_texts(batch))],
+                                     pa.string()).value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values").view(pa.binary()),
+                                              found.field("counts")], ["word", "n"])
 
     return documents.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(
         F.sum("n").alias("n"))
 
 
-def _count_rows(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
-                                       pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+def _ends(lists: pa.ListArray) -> np.ndarray:
+    """Where each list ends among all values."""
+    return np.cumsum(lists.value_lengths().to_numpy())
 
 
 @dataclass
@@ -93,10 +103,13 @@ class CommonWords:
     def first_model(self) -> GatedModel:
         return GatedModel.start(self.counts[:self.vocabulary].astype(float), self.outside())
 
-    def ids(self, tokens: list[bytes]) -> np.ndarray:
+    @cached_property
+    def _words(self) -> pa.Array:
+        return pa.array(list(self.places), pa.binary()).view(pa.string())
+
+    def ids(self, words: pa.Array) -> np.ndarray:
         """Each word's place; for words not held, the number of those that are."""
-        return np.fromiter(map(self.places.get, tokens, [len(self.counts)] * len(tokens)),
-                           np.int32, len(tokens))
+        return pc.index_in(words, self._words).fill_null(len(self.counts)).to_numpy()
 
 
 def common_words(counts: DataFrame, most: int = COMMON_WORDS) -> CommonWords:
@@ -116,7 +129,7 @@ def common_words(counts: DataFrame, most: int = COMMON_WORDS) -> CommonWords:
 
 def train(documents: DataFrame, common: CommonWords) -> GatedModel:
     """Each task learns from all its training texts, from the same start; the results
-    are averaged by their number of words, in groups before all. Small partitions are
+    are averaged by their number of words, in teams of bounded size before all. Small partitions are
     learned from together, as a model that saw little text has little to add."""
     size, start = common.vocabulary, common.first_model()
     if not size:
@@ -125,20 +138,19 @@ def train(documents: DataFrame, common: CommonWords) -> GatedModel:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = shared.value
-        model, seen, n_words, first = held.first_model(), {}, 0, None
+        model, seen, n_words = held.first_model(), {}, 0
         for batch in batches:
-            texts = [np.minimum(held.ids(words(text.as_py())), size)
-                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                     if not is_held_out(doc_id)]
+            texts = []
+            for own in word_lists(_training_texts(batch)):
+                texts += np.split(np.minimum(held.ids(own.flatten()), size), _ends(own)[:-1])
             if texts:
                 model.train(Lanes.of(texts, held.places[END], TRAINING_LANES), seen)
                 n_words += sum(map(len, texts))
-                first = first or zlib.crc32(texts[0].tobytes())
         if n_words:
-            weights = model.flat()
+            weights, team = model.flat(), TaskContext.get().partitionId() // AVERAGED_TOGETHER
             for number, at in enumerate(range(0, len(weights), SLICE)):
                 yield pa.RecordBatch.from_pylist([{
-                    "slice": number, "team": (first or 0) % GROUPS, "n": n_words,
+                    "slice": number, "team": team, "n": n_words,
                     "weights": weights[at:at + SLICE].tobytes()}])
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
@@ -167,15 +179,18 @@ def _scored(documents: DataFrame, common: CommonWords, model: GatedModel) -> Dat
             if not batch.num_rows:
                 continue
             doc_ids, texts, rare, sums = batch.column("doc_id").to_pylist(), [], [], []
-            for text in batch.column("text"):
-                tokens = words(text.as_py())
-                ids = held.ids(tokens)
-                missing = np.flatnonzero(ids == len(held.counts))
-                rare.append(Counter([tokens[i] for i in missing]))
-                outside = ids >= size
-                sums.append((len(ids), len(ids) - len(missing), logs[ids].sum(),
-                             logs[ids[outside]].sum(), int(outside.sum())))
-                texts.append(np.minimum(ids, size))
+            for own in word_lists(batch.column("text")):
+                tokens, ends = own.flatten(), _ends(own)
+                all_ids = held.ids(tokens)
+                missing = np.flatnonzero(all_ids == len(held.counts))
+                unheld = tokens.take(pa.array(missing)).view(pa.binary()).to_pylist()
+                last = np.searchsorted(missing, ends).tolist()
+                for ids, a, b in zip(np.split(all_ids, ends[:-1]), [0, *last], last):
+                    rare.append(Counter(unheld[a:b]))
+                    outside = ids[ids >= size]
+                    sums.append((len(ids), len(ids) - (b - a), logs[ids].sum(),
+                                 logs[outside].sum(), len(outside)))
+                    texts.append(np.minimum(ids, size))
             lanes = Lanes.of(texts, end)
             found = lanes.sums(model.log_probabilities(lanes)) / np.log(10)
             n_tokens, n_known, log_counts, log_outside, outside = map(np.array, zip(*sums))
